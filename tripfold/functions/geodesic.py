@@ -5,16 +5,19 @@ Two tools:
 * Earth-centred (ECEF) coordinates and chord lengths. Similarity tests compare
   squared chords against a fixed threshold, which is exact to well under a
   millimetre at a 10 km radius and stays inside code generation.
-* Vincenty's inverse formula for full trip lengths at any range, iterated with
-  Spark's ``aggregate`` higher-order function so it runs in the JVM.
+* Vincenty's inverse formula for full trip lengths at any range, as an
+  Arrow-batched vectorized kernel.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 # WGS-84 ellipsoid: semi-major axis (km) and flattening.
 WGS84_A_KM = 6378.137
@@ -24,7 +27,6 @@ WGS84_E2 = WGS84_F * (2 - WGS84_F)
 # Mean Earth radius (km) used to turn a short chord into an arc length.
 MEAN_RADIUS_KM = 6371.0088
 
-VINCENTY_ITERATIONS = 40
 
 
 def ecef_km(lat_deg: Column, lon_deg: Column) -> tuple[Column, Column, Column]:
@@ -68,67 +70,70 @@ def arc_from_chord_km(chord_sq_km2: Column) -> Column:
     return r2 * F.asin(F.least(F.lit(1.0), F.sqrt(chord_sq_km2) / r2))
 
 
-def _reduced(lat: Column) -> tuple[Column, Column]:
-    tan_u = F.lit(1.0 - WGS84_F) * F.tan(F.radians(lat))
-    cos_u = F.lit(1.0) / F.sqrt(F.lit(1.0) + tan_u * tan_u)
-    return tan_u * cos_u, cos_u
-
-
-def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Shortest distance (km) on the WGS-84 ellipsoid, by Vincenty's inverse method.
+def vincenty_km_np(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12):
+    """Vincenty's inverse formula on NumPy arrays (degrees in, km out).
 
-    Longitude difference is taken the short way across ±180. Identical points
-    give 0. The iteration runs a fixed number of steps inside ``aggregate``;
-    it converges to sub-millimetre accuracy except for nearly antipodal pairs.
+    Longitude difference is taken the short way across ±180; identical points
+    give 0. Iterates until every element converges (or ``max_iter``).
     """
-    dlon = F.radians(lon2 - lon1)
-    big_l = F.atan2(F.sin(dlon), F.cos(dlon))
-    sin_u1, cos_u1 = _reduced(lat1)
-    sin_u2, cos_u2 = _reduced(lat2)
-    f = F.lit(WGS84_F)
-    one = F.lit(1.0)
-
-    def terms(lam: Column):
-        sin_l, cos_l = F.sin(lam), F.cos(lam)
-        a = cos_u2 * sin_l
-        b = cos_u1 * sin_u2 - sin_u1 * cos_u2 * cos_l
-        sin_s = F.sqrt(a * a + b * b)
-        cos_s = sin_u1 * sin_u2 + cos_u1 * cos_u2 * cos_l
-        sigma = F.atan2(sin_s, cos_s)
-        sin_a = F.when(sin_s == 0, F.lit(0.0)).otherwise(cos_u1 * cos_u2 * sin_l / sin_s)
-        cos2_a = one - sin_a * sin_a
-        cos_2sm = F.when(cos2_a == 0, F.lit(0.0)).otherwise(
-            cos_s - F.lit(2.0) * sin_u1 * sin_u2 / cos2_a
-        )
-        return sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm
-
-    def step(lam: Column, _i: Column) -> Column:
-        sin_s, cos_s, sigma, sin_a, cos2_a, cos_2sm = terms(lam)
-        c = f / F.lit(16.0) * cos2_a * (F.lit(4.0) + f * (F.lit(4.0) - F.lit(3.0) * cos2_a))
-        return big_l + (one - c) * f * sin_a * (
-            sigma
-            + c * sin_s * (cos_2sm + c * cos_s * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm))
-        )
-
-    def finish(lam: Column) -> Column:
-        sin_s, cos_s, sigma, _sin_a, cos2_a, cos_2sm = terms(lam)
-        u2 = cos2_a * F.lit((WGS84_A_KM**2 - WGS84_B_KM**2) / WGS84_B_KM**2)
-        big_a = one + u2 / F.lit(16384.0) * (
-            F.lit(4096.0) + u2 * (F.lit(-768.0) + u2 * (F.lit(320.0) - F.lit(175.0) * u2))
-        )
-        big_b = u2 / F.lit(1024.0) * (
-            F.lit(256.0) + u2 * (F.lit(-128.0) + u2 * (F.lit(74.0) - F.lit(47.0) * u2))
-        )
+    import numpy as np
+
+    f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
+    lat1, lon1, lat2, lon2 = (np.radians(np.asarray(v, dtype="float64")) for v in (lat1, lon1, lat2, lon2))
+    big_l = np.arctan2(np.sin(lon2 - lon1), np.cos(lon2 - lon1))
+    u1 = np.arctan((1 - f) * np.tan(lat1))
+    u2 = np.arctan((1 - f) * np.tan(lat2))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    active = np.ones(lam.shape, dtype=bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iter):
+            sl, cl = np.sin(lam), np.cos(lam)
+            sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+            cos_s = su1 * su2 + cu1 * cu2 * cl
+            sigma = np.arctan2(sin_s, cos_s)
+            sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / sin_s)
+            cos2_a = 1 - sin_a * sin_a
+            cos_2sm = np.where(cos2_a == 0, 0.0, cos_s - 2 * su1 * su2 / cos2_a)
+            c = f / 16 * cos2_a * (4 + f * (4 - 3 * cos2_a))
+            new = big_l + (1 - c) * f * sin_a * (
+                sigma + c * sin_s * (cos_2sm + c * cos_s * (-1 + 2 * cos_2sm * cos_2sm))
+            )
+            done = np.abs(new - lam) <= tol
+            lam = np.where(active, new, lam)
+            active &= ~done
+            if not active.any():
+                break
+        sl, cl = np.sin(lam), np.cos(lam)
+        sin_s = np.hypot(cu2 * sl, cu1 * su2 - su1 * cu2 * cl)
+        cos_s = su1 * su2 + cu1 * cu2 * cl
+        sigma = np.arctan2(sin_s, cos_s)
+        sin_a = np.where(sin_s == 0, 0.0, cu1 * cu2 * sl / sin_s)
+        cos2_a = 1 - sin_a * sin_a
+        cos_2sm = np.where(cos2_a == 0, 0.0, cos_s - 2 * su1 * su2 / cos2_a)
+        u_sq = cos2_a * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
         d_sigma = big_b * sin_s * (
             cos_2sm
-            + big_b / F.lit(4.0) * (
-                cos_s * (F.lit(-1.0) + F.lit(2.0) * cos_2sm * cos_2sm)
-                - big_b / F.lit(6.0) * cos_2sm
-                * (F.lit(-3.0) + F.lit(4.0) * sin_s * sin_s)
-                * (F.lit(-3.0) + F.lit(4.0) * cos_2sm * cos_2sm)
+            + big_b / 4 * (
+                cos_s * (-1 + 2 * cos_2sm * cos_2sm)
+                - big_b / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)
             )
         )
-        return F.lit(WGS84_B_KM) * big_a * (sigma - d_sigma)
+        return b * big_a * (sigma - d_sigma)
+
+
+@F.pandas_udf(DoubleType())
+def _geodesic_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    return pd.Series(vincenty_km_np(lat1, lon1, lat2, lon2), index=lat1.index)
+
 
-    steps = F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS))
-    return F.aggregate(steps, big_l, step, finish)
+def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Shortest distance (km) on the WGS-84 ellipsoid, by Vincenty's inverse method.
+
+    Runs as an Arrow-batched vectorized kernel (the iteration count varies by
+    row, which native expressions cannot express without a fixed unroll).
+    Accurate to well under a millimetre except for nearly antipodal points.
+    """
+    return _geodesic_udf(lat1, lon1, lat2, lon2)
