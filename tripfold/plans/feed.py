@@ -115,3 +115,94 @@ def seven_day_counts(spark: SparkSession, folder: str, bin_days: int = 7) -> Dat
 def weekly_avg_by_region(spark: SparkSession, folder: str, bin_days: int = 7) -> DataFrame:
     """Mean trips per day per region in 7-day bins from the region's first day."""
     return weekly_average(day_bins(_region_days(spark, folder), bin_days), bin_days)
+
+
+# Reference SQL for some of the jobs above, over the feed registered as the
+# view ``trips``. Used to test the DataFrame versions.
+
+VALID_TRIPS_SQL = r"""
+WITH parts AS (
+    SELECT trip_line_id, src_file, region, datasource, datetime,
+           regexp_extract(origin_coord, '^[^(]*\(([+-]?(?:\d+\.?\d*|\.\d+)) ([+-]?(?:\d+\.?\d*|\.\d+))\)', 1) AS o1,
+           regexp_extract(origin_coord, '^[^(]*\(([+-]?(?:\d+\.?\d*|\.\d+)) ([+-]?(?:\d+\.?\d*|\.\d+))\)', 2) AS o2,
+           regexp_extract(destination_coord, '^[^(]*\(([+-]?(?:\d+\.?\d*|\.\d+)) ([+-]?(?:\d+\.?\d*|\.\d+))\)', 1) AS d1,
+           regexp_extract(destination_coord, '^[^(]*\(([+-]?(?:\d+\.?\d*|\.\d+)) ([+-]?(?:\d+\.?\d*|\.\d+))\)', 2) AS d2,
+           CASE WHEN regexp_matches(datetime, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                THEN TRY_CAST(replace(datetime, 'T', ' ') AS TIMESTAMP) END AS event_ts
+    FROM trips
+), typed AS (
+    SELECT *, TRY_CAST(o1 AS DOUBLE) AS origin_lon, TRY_CAST(o2 AS DOUBLE) AS origin_lat,
+              TRY_CAST(d1 AS DOUBLE) AS dst_lon, TRY_CAST(d2 AS DOUBLE) AS dst_lat
+    FROM parts
+)
+SELECT trip_line_id, src_file, region, datasource, datetime, event_ts,
+       origin_lat, origin_lon, dst_lat, dst_lon,
+       CAST(floor(epoch_us(event_ts) / 86400000000) AS BIGINT) AS base_day,
+       epoch_us(event_ts) - CAST(floor(epoch_us(event_ts) / 86400000000) AS BIGINT) * 86400000000 AS rem_us
+FROM typed
+WHERE abs(origin_lon) <= 180 AND abs(origin_lat) <= 90
+  AND abs(dst_lon) <= 180 AND abs(dst_lat) <= 90
+  AND (datetime IS NULL OR event_ts IS NOT NULL)
+"""
+
+ROUNDED_DAY_SQL = """
+    DATE '1970-01-01' + CAST(base_day + CASE
+        WHEN rem_us > 43200000000 OR (rem_us = 43200000000 AND base_day % 2 <> 0) THEN 1 ELSE 0 END AS INTEGER)
+"""
+
+DAILY_TRIPS_BY_REGION_DATASOURCE_SQL = f"""
+SELECT region, datasource, {ROUNDED_DAY_SQL} AS trip_day, COUNT(*) AS trips
+FROM ({VALID_TRIPS_SQL}) WHERE event_ts IS NOT NULL
+GROUP BY ALL
+"""
+
+SEVEN_DAY_COUNTS_SQL = f"""
+WITH days AS (
+    SELECT region, {ROUNDED_DAY_SQL} AS trip_day
+    FROM ({VALID_TRIPS_SQL}) WHERE event_ts IS NOT NULL AND region IS NOT NULL
+), span AS (
+    SELECT region, MIN(trip_day) AS first_day, MAX(trip_day) AS last_day FROM days GROUP BY region
+), bins AS (
+    SELECT s.region, CAST(s.first_day + CAST(7 * g.k AS INTEGER) AS DATE) AS bin_start
+    FROM span s, LATERAL (SELECT unnest(range(0, (s.last_day - s.first_day) // 7 + 1)) AS k) g
+), counted AS (
+    SELECT d.region, CAST(s.first_day + CAST(7 * ((d.trip_day - s.first_day) // 7) AS INTEGER) AS DATE) AS bin_start,
+           COUNT(*) AS trips
+    FROM days d JOIN span s USING (region) GROUP BY ALL
+)
+SELECT b.region, b.bin_start, COALESCE(c.trips, 0) AS trips
+FROM bins b LEFT JOIN counted c USING (region, bin_start)
+"""
+
+DUPLICATE_TRIP_LINES_SQL = """
+WITH keyed AS (
+    SELECT trip_line_id,
+           MIN(trip_line_id) OVER w AS first_line_id,
+           COUNT(*) OVER w AS copies
+    FROM trips
+    WINDOW w AS (PARTITION BY region, origin_coord, destination_coord, datetime, datasource)
+)
+SELECT trip_line_id, first_line_id, copies FROM keyed WHERE trip_line_id <> first_line_id
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = r"""
+WITH times AS (
+    SELECT src_file,
+           CASE WHEN regexp_matches(datetime, '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$')
+                THEN TRY_CAST(replace(datetime, 'T', ' ') AS TIMESTAMP) END AS event_ts
+    FROM trips
+), lags AS (
+    SELECT CAST(TRY_CAST(regexp_extract(src_file, 'dt=(\d{4}-\d{2}-\d{2})', 1) AS DATE)
+                - CAST(event_ts AS DATE) AS INTEGER) AS lag_days
+    FROM times WHERE event_ts IS NOT NULL
+)
+SELECT lag_days, COUNT(*) AS lines, COUNT(*) / SUM(COUNT(*)) OVER () AS late_share
+FROM lags WHERE lag_days IS NOT NULL GROUP BY lag_days
+"""
+
+REFERENCE_SQL = {
+    "daily_trips_by_region_datasource": DAILY_TRIPS_BY_REGION_DATASOURCE_SQL,
+    "seven_day_counts": SEVEN_DAY_COUNTS_SQL,
+    "duplicate_trip_lines": DUPLICATE_TRIP_LINES_SQL,
+    "late_arrival_profile": LATE_ARRIVAL_PROFILE_SQL,
+}

@@ -134,3 +134,99 @@ def _rerun_day_pair(spark: SparkSession, folder: str) -> tuple[dt.datetime, dt.d
     if runs is None:
         raise ValueError("no day with two runs; pass run_a and run_b")
     return runs["a"], runs["b"]
+
+
+# Reference SQL for the questions above, over the warehouse tables registered
+# as views under their own names. Used to test the DataFrame versions.
+
+FACT_REGION_SQL = """
+    f_trips f
+    JOIN d_coord c ON f.d_coord_id = c.d_coord_id
+    JOIN d_region r ON c.d_region_id = r.d_region_id
+"""
+
+WAREHOUSE_TRIP_VIEW_SQL = f"""
+SELECT f.id, r.region, s.datasource, d.datetime AS day,
+       c.origin_coord_lat, c.origin_coord_lon, c.dst_coord_lat, c.dst_coord_lon,
+       f.count_grouped, f.execution_datetime
+FROM {FACT_REGION_SQL}
+    JOIN d_dates d ON f.d_date_id = d.d_date_id
+    JOIN d_datasource s ON f.d_datasource_id = s.d_datasource_id
+"""
+
+REGION_TRIP_TOTALS_SQL = f"""
+SELECT r.region, CAST(SUM(f.count_grouped) AS BIGINT) AS trips, COUNT(*) AS groups
+FROM {FACT_REGION_SQL}
+GROUP BY r.region
+"""
+
+TOP_REGIONS_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY trips DESC, region) AS INTEGER) AS rank, region, trips
+FROM (SELECT r.region, CAST(SUM(f.count_grouped) AS BIGINT) AS trips
+      FROM {FACT_REGION_SQL}
+      WHERE r.region IS NOT NULL GROUP BY r.region)
+ORDER BY trips DESC, region LIMIT 2
+"""
+
+FACTS_IN_TOP_REGIONS_SQL = f"""
+SELECT f.id, r.region, f.count_grouped, f.execution_datetime
+FROM {FACT_REGION_SQL}
+WHERE r.region IN (SELECT region FROM ({TOP_REGIONS_SQL}))
+"""
+
+LATEST_DATASOURCE_IN_TOP_REGIONS_SQL = f"""
+SELECT datasource FROM ({WAREHOUSE_TRIP_VIEW_SQL})
+WHERE region IN (SELECT region FROM ({TOP_REGIONS_SQL}))
+ORDER BY day DESC NULLS LAST, datasource ASC NULLS LAST
+LIMIT 1
+"""
+
+REGIONS_FOR_DATASOURCE_SQL = f"""
+SELECT DISTINCT r.region
+FROM {FACT_REGION_SQL}
+    JOIN d_datasource s ON f.d_datasource_id = s.d_datasource_id
+WHERE s.datasource = 'ride_swift'
+"""
+
+DATASOURCE_REGION_COVERAGE_SQL = f"""
+SELECT s.datasource, COUNT(DISTINCT r.region) AS regions, CAST(SUM(f.count_grouped) AS BIGINT) AS trips
+FROM {FACT_REGION_SQL}
+    JOIN d_datasource s ON f.d_datasource_id = s.d_datasource_id
+GROUP BY s.datasource
+"""
+
+LATEST_DATASOURCE_PER_REGION_SQL = f"""
+WITH v AS (SELECT * FROM ({WAREHOUSE_TRIP_VIEW_SQL}) WHERE region IS NOT NULL),
+     latest AS (SELECT region, MAX(day) AS latest_day FROM v GROUP BY region)
+SELECT l.region, l.latest_day, MIN(v.datasource) AS datasource
+FROM latest l LEFT JOIN v ON v.region = l.region AND v.day IS NOT DISTINCT FROM l.latest_day
+GROUP BY l.region, l.latest_day
+"""
+
+LATEST_TRIP_SQL = f"""
+SELECT id, day, datasource, region FROM ({WAREHOUSE_TRIP_VIEW_SQL})
+ORDER BY day DESC NULLS LAST, datasource ASC NULLS LAST, id
+LIMIT 1
+"""
+
+WAREHOUSE_DAILY_DATASOURCE_TRIPS_SQL = """
+SELECT f.execution_datetime, s.datasource, CAST(d.datetime AS DATE) AS trip_day,
+       CAST(SUM(f.count_grouped) AS BIGINT) AS trips, COUNT(*) AS groups
+FROM f_trips f
+    JOIN d_datasource s ON f.d_datasource_id = s.d_datasource_id
+    JOIN d_dates d ON f.d_date_id = d.d_date_id
+GROUP BY f.execution_datetime, s.datasource, CAST(d.datetime AS DATE)
+"""
+
+REFERENCE_SQL = {
+    "warehouse_trip_view": WAREHOUSE_TRIP_VIEW_SQL,
+    "region_trip_totals": REGION_TRIP_TOTALS_SQL,
+    "top_regions": TOP_REGIONS_SQL,
+    "facts_in_top_regions": FACTS_IN_TOP_REGIONS_SQL,
+    "latest_datasource_in_top_regions": LATEST_DATASOURCE_IN_TOP_REGIONS_SQL,
+    "regions_for_datasource": REGIONS_FOR_DATASOURCE_SQL,
+    "datasource_region_coverage": DATASOURCE_REGION_COVERAGE_SQL,
+    "latest_datasource_per_region": LATEST_DATASOURCE_PER_REGION_SQL,
+    "latest_trip": LATEST_TRIP_SQL,
+    "warehouse_daily_datasource_trips": WAREHOUSE_DAILY_DATASOURCE_TRIPS_SQL,
+}
