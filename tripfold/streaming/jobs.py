@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampNTZType
 
 from tripfold.functions.times import epoch_micros, round_to_day
+from tripfold.operators import similarity as sim
 from tripfold.operators.load import merged_groups
 from tripfold.operators.prefix import max_before
 from tripfold.operators.timeseries import bins_from_daily
 from tripfold.operators.validate import TYPED_COLUMNS, classify_lines
+from tripfold.session import materialize
 from tripfold.sources import schemas
 from tripfold.streaming import store
 from tripfold.streaming.source import read_feed_stream, run_available
@@ -58,6 +60,10 @@ GROUPS = _schema(
     ("leader_line_id", LongType()), ("region", StringType()), ("datasource", StringType()),
     ("trip_day", DateType()), ("count_grouped", LongType()),
 )
+ROUTE_COLUMNS = ["origin_lat", "origin_lon", "dst_lat", "dst_lon"]
+STORED_GROUPS = StructType([*GROUPS.fields, *_schema(*[(c, DoubleType()) for c in ROUTE_COLUMNS]).fields])
+STORED_GROUPS_BY_BATCH = StructType([*STORED_GROUPS.fields, *_schema(("batch", LongType())).fields])
+DAY_MARKS = _schema(("trip_day", DateType()), ("max_line_id", LongType()))
 DATED_LINES = StructType([*schemas.TRIP_FEED.fields, *_schema(("trip_day", DateType())).fields])
 
 
@@ -302,18 +308,61 @@ def dedupe_trip_lines(spark: SparkSession, feed_folder: str, out_root: str, file
     return log.groupBy(*CONTENT).agg(F.min("trip_line_id").alias("trip_line_id")).select(*FIRST_LINES.fieldNames())
 
 
+def _fold_into_leaders(old: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Groups after appending ``new_lines`` (ids above every stored line of their days).
+
+    Under the first-come rule the stored groups stay, and a new line only
+    looks at leaders, so grouping the stored leaders with the new lines is
+    exact: the stored lines behind the leaders are not needed.
+    """
+    leaders = old.select(
+        F.col("leader_line_id").alias("trip_line_id"),
+        F.col("trip_day").cast("timestamp_ntz").alias("event_ts"),
+        *ROUTE_COLUMNS,
+    )
+    lines = new_lines.select("trip_line_id", "event_ts", *ROUTE_COLUMNS)
+    geo = materialize(sim.with_geometry(leaders.unionByName(lines)), "fold-geometry")
+    added = (
+        sim.assign_leaders(geo)
+        .join(lines.select("trip_line_id"), "trip_line_id", "left_semi")
+        .groupBy("leader_line_id")
+        .agg(F.count(F.lit(1)).alias("added"))
+    )
+    grown = old.join(added, "leader_line_id", "left").select(
+        *[c for c in STORED_GROUPS.fieldNames() if c != "count_grouped"],
+        (F.col("count_grouped") + F.coalesce(F.col("added"), F.lit(0))).cast("long").alias("count_grouped"),
+    )
+    started = new_lines.join(added, F.col("trip_line_id") == F.col("leader_line_id")).select(
+        "leader_line_id", "region", "datasource", "trip_day", *ROUTE_COLUMNS,
+        F.col("added").cast("long").alias("count_grouped"),
+    )
+    return grown.unionByName(started)
+
+
 def similar_trip_merge(spark: SparkSession, feed_folder: str, out_root: str, files_per_trigger: int = 1) -> DataFrame:
     """First-come trip groups kept equal to the batch grouping as lines stream in.
 
-    Groups never span days, so each batch regroups only the days it touched,
-    over every stored line of those days (lines are stored partitioned by
-    day, so the read prunes to them). The group table is partitioned by day
-    and the touched days are overwritten; other days stay as they are. A line
-    without a time leads its own group.
+    Groups never span days, so a batch only changes the days it touches. For
+    a day whose new lines all come after its stored lines (the usual case)
+    the stored leaders and the new lines are grouped together; a day that
+    receives lines older than some stored line is regrouped from all its
+    stored lines (stored partitioned by day, so the read prunes to it).
+    Group rows are written per day and batch; a day's groups are those of
+    the newest batch that touched it, so a replayed batch rewrites its own
+    rows and reads only older ones. A line without a time leads its own group.
     """
-    lines_root, alone_root, groups_root = (_path(out_root, n) for n in ("lines", "alone", "groups"))
+    lines_root, alone_root, groups_root, marks_root = (
+        _path(out_root, n) for n in ("lines", "alone", "groups", "day_marks")
+    )
     feed_cols = schemas.TRIP_FEED.fieldNames()
 
+    def groups_before(days: list, batch_id: int) -> DataFrame:
+        rows = store.read_batches(spark, groups_root, STORED_GROUPS_BY_BATCH).where(
+            F.col("trip_day").isin(days) & (F.col("batch") < batch_id)
+        )
+        newest = rows.groupBy("trip_day").agg(F.max("batch").alias("batch"))
+        return rows.join(newest, ["trip_day", "batch"], "left_semi").select(*STORED_GROUPS.fieldNames())
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = _valid(batch).withColumn("trip_day", round_to_day(F.col("event_ts"))).persist()
         dated = valid.where(F.col("trip_day").isNotNull())
@@ -326,21 +375,42 @@ def similar_trip_merge(spark: SparkSession, feed_folder: str, out_root: str, fil
             alone_root,
             batch_id,
         )
-        # Distinct calendar days of one batch: a short list, used for partition pruning.
-        days = [r[0] for r in dated.select("trip_day").distinct().collect()]
-        valid.unpersist()
-        if not days:
+        # Per day of this batch: its smallest and largest line id. One row per
+        # calendar day, so these small tables are read on the driver.
+        span = dated.groupBy("trip_day").agg(F.min("trip_line_id").alias("lo"), F.max("trip_line_id").alias("hi"))
+        span_rows = span.collect()
+        marks = store.read_version(spark, marks_root, DAY_MARKS, below=batch_id)
+        seen = {r["trip_day"]: r["max_line_id"] for r in marks.collect()}
+        if not span_rows:
+            store.write_version(marks, marks_root, batch_id)
+            valid.unpersist()
             return
-        lines = store.read_batches(spark, lines_root, DATED_LINES).where(F.col("trip_day").isin(days))
-        leaders, _typed, _bad = merged_groups(lines.select(*feed_cols))
+        append_days = [r["trip_day"] for r in span_rows if r["trip_day"] not in seen or r["lo"] > seen[r["trip_day"]]]
+        regroup_days = [r["trip_day"] for r in span_rows if r["trip_day"] not in append_days]
+        parts = []
+        if append_days:
+            new_lines = dated.where(F.col("trip_day").isin(append_days)).select(*TYPED_COLUMNS, "trip_day")
+            parts.append(_fold_into_leaders(groups_before(append_days, batch_id), new_lines))
+        if regroup_days:
+            lines = store.read_batches(spark, lines_root, DATED_LINES).where(F.col("trip_day").isin(regroup_days))
+            leaders, _typed, _bad = merged_groups(lines.select(*feed_cols))
+            parts.append(leaders.select(*STORED_GROUPS.fieldNames()))
+        out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         (
-            leaders.select(*GROUPS.fieldNames())
+            out.withColumn("batch", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("trip_day")
+            .partitionBy("trip_day", "batch")
             .parquet(groups_root)
         )
+        updated = marks.unionByName(span.select("trip_day", F.col("hi").alias("max_line_id")))
+        store.write_version(
+            updated.groupBy("trip_day").agg(F.max("max_line_id").alias("max_line_id")), marks_root, batch_id
+        )
+        valid.unpersist()
 
     run_available(read_feed_stream(spark, feed_folder, files_per_trigger), handle, _path(out_root, "_checkpoint"))
-    groups = store.read_batches(spark, groups_root, GROUPS)
+    rows = store.read_batches(spark, groups_root, STORED_GROUPS_BY_BATCH)
+    newest = rows.groupBy("trip_day").agg(F.max("batch").alias("batch"))
+    groups = rows.join(newest, ["trip_day", "batch"], "left_semi").select(*GROUPS.fieldNames())
     return groups.unionByName(store.read_batches(spark, alone_root, GROUPS))
