@@ -52,7 +52,8 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     within each file. The header must match the schema (``enforceSchema=False``)
     and a malformed line stops the read. Spark splits large files; the line id
     comes from the position of each split and the row within it, numbered with
-    running sums per split rather than one global sort.
+    running sums per split rather than one global sort. Labels keep their
+    surrounding white space.
     """
     from pyspark.sql import Window
     from pyspark.sql import functions as F
@@ -62,6 +63,8 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
         .select(
             "*",
