@@ -51,6 +51,9 @@ def test_hotspots_match_flood_fill(spark):
              ("A", 40.505, -3.505, 9), ("A", 41.005, -3.005, 2), (None, 40.005, -3.705, 5),
              (None, 40.015, -3.705, 5), ("B", 40.005, -3.705, 8), ("B", -0.005, -0.005, 5),
              ("B", 0.005, 0.005, 5)]
+    # A chain of touching cells running across several map tiles, with a bend.
+    spots += [("C", 40.005 + 0.01 * k, -3.705, 5) for k in range(70)]
+    spots += [("C", 40.695, -3.705 + 0.01 * k, 6) for k in range(1, 40)]
     for region, lat, lon, n in spots:
         for _ in range(n):
             i += 1

@@ -3,16 +3,21 @@
 Origins are counted per region on a ``cell_deg`` grid (partial aggregation,
 so a crowded cell costs one row per task). Cells with at least ``min_trips``
 origins are dense; dense cells of one region that touch, sides or corners,
-form one hotspot: the connected components of the touching graph, found
-with the distributed component operator. Every step is an equi-join or an
-aggregate on cell keys; no pairwise comparison of trips is made. Cells on
-either side of longitude 180 are not treated as touching.
+form one hotspot: the connected components of the touching graph. They are
+found inside fixed-size map tiles first (a small union-find per tile, whose
+size is bounded by the tile's cell count, not by the data), then tile pieces
+touching across tile borders are joined with the distributed component
+operator. Every other step is an equi-join or an aggregate on cell keys; no
+pairwise comparison of trips is made. Cells on either side of longitude 180
+are not treated as touching.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tripfold.operators.components import connected_components
 from tripfold.session import materialize
@@ -21,6 +26,57 @@ from tripfold.session import materialize
 # direction this covers all eight neighbours.
 FORWARD = [(0, 1), (1, -1), (1, 0), (1, 1)]
 
+# Side of a map tile in cells. Components are first found inside each tile
+# (at most TILE * TILE cells, whatever the data volume), so the distributed
+# component search only joins tile pieces across tile borders.
+TILE = 32
+
+LOCAL_SCHEMA = StructType([StructField("node", LongType()), StructField("piece", LongType())])
+
+
+def _local_pieces(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Components of touching cells inside one tile; a piece is named by its smallest node."""
+    cells = {(a, b): n for a, b, n in zip(pdf["cell_lat"], pdf["cell_lon"], pdf["node"])}
+    parent = {n: n for n in cells.values()}
+
+    def find(n):
+        while parent[n] != n:
+            parent[n] = parent[parent[n]]
+            n = parent[n]
+        return n
+
+    for (a, b), n in cells.items():
+        for da, db in FORWARD:
+            m = cells.get((a + da, b + db))
+            if m is not None:
+                ra, rb = find(n), find(m)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    nodes = list(cells.values())
+    return pd.DataFrame({"node": nodes, "piece": [find(n) for n in nodes]}, dtype="int64")
+
+
+def _tiled_components(dense: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, component)`` of the touching graph, tile pieces first."""
+    tiled = dense.select(
+        "region", "cell_lat", "cell_lon", "node",
+        F.floor(F.col("cell_lat") / F.lit(TILE)).alias("tile_lat"),
+        F.floor(F.col("cell_lon") / F.lit(TILE)).alias("tile_lon"),
+    )
+    pieces = materialize(
+        tiled.groupBy("region", "tile_lat", "tile_lon").applyInPandas(_local_pieces, LOCAL_SCHEMA), "tile-pieces"
+    )
+    src = pieces.select(F.col("node").alias("src"), F.col("piece").alias("p_src"))
+    dst = pieces.select(F.col("node").alias("dst"), F.col("piece").alias("p_dst"))
+    crossing = (
+        edges.join(src, "src").join(dst, "dst")
+        .where(F.col("p_src") != F.col("p_dst"))
+        .select(F.col("p_src").alias("src"), F.col("p_dst").alias("dst"))
+        .distinct()
+    )
+    joined = connected_components(pieces.select(F.col("piece").alias("node")).distinct(), crossing)
+    return pieces.join(joined.withColumnRenamed("node", "piece"), "piece").select("node", "component")
+
 
 def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, min_trips: int = 5) -> DataFrame:
     """One row per hotspot: region, rank in the region by trips, size, centre and bounds."""
@@ -55,7 +111,7 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, min_trips: int = 5
         & (F.col("n_lat") == F.col("t_lat"))
         & (F.col("n_lon") == F.col("t_lon")),
     ).select("src", "dst")
-    comps = connected_components(dense.select("node"), edges)
+    comps = _tiled_components(dense, edges)
     areas = dense.join(comps, "node").groupBy("region", "component").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("trips").cast("long").alias("trips"),
