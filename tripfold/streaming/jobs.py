@@ -33,6 +33,9 @@ from tripfold.streaming.source import read_feed_stream, run_available
 
 CONTENT = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _schema(*cols: tuple[str, object]) -> StructType:
     from pyspark.sql.types import StructField
@@ -288,6 +291,10 @@ def dedupe_trip_lines(spark: SparkSession, feed_folder: str, out_root: str, file
     content over those writes.
     """
     log_root = _path(out_root, "first_lines")
+    # One state entry per distinct content, kept for ever: keep it on disk
+    # (RocksDB) rather than in executor memory, unless the session chose.
+    if not spark.conf.get(STATE_PROVIDER_KEY, None):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     stream = read_feed_stream(spark, feed_folder, files_per_trigger)
     firsts = stream.groupBy(*CONTENT).agg(F.min("trip_line_id").alias("trip_line_id"))
 
