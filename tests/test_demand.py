@@ -87,6 +87,13 @@ def test_forecast_recovers_a_weekly_pattern(spark):
         assert g["forecast_trips"] == held_out[("R", g["forecast_day"])]
     s_total = sum(g["forecast_trips"] for g in got if g["region"] == "S")
     assert abs(s_total - 7 * 2.0) < 1e-9
+    # A region seen on two days only still gets all seven days ahead.
+    young = spark.createDataFrame(
+        [("Y", days[33], 6), ("Y", days[34], 2)], "region string, trip_day date, trips long"
+    )
+    y_rows = weekday_forecast(young, cut, weeks=4).collect()
+    assert sorted(r["forecast_day"] for r in y_rows) == [cut + dt.timedelta(days=k) for k in range(1, 8)]
+    assert sorted(r["forecast_trips"] for r in y_rows) == [2.0] + [4.0] * 5 + [6.0]
 
 
 def test_forecast_matches_pandas_rule(spark, tiny_dir):
@@ -102,6 +109,8 @@ def test_forecast_matches_pandas_rule(spark, tiny_dir):
         for k in range(1, 8):
             day = end + dt.timedelta(days=k)
             same = [counts.get(d, 0) for d in span if (day - d).days % 7 == 0]
+            if not same:
+                same = [counts.get(d, 0) for d in span]
             expect.append((region, day, sum(same) / len(same)))
     got_rows = sorted((r.region, r.forecast_day, round(r.forecast_trips, 9)) for r in got.itertuples())
     assert got_rows == sorted((a, b, round(c, 9)) for a, b, c in expect)

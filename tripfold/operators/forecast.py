@@ -4,7 +4,8 @@ Trip demand repeats by day of week, so each of the seven days after the end
 of the history is forecast as the mean of the same weekday over the last
 ``weeks`` weeks, days without trips counting as zero (from the region's first
 day on). The history is the daily count table, one row per region and day,
-so the work is bounded by regions times days, not by lines.
+so the work is bounded by regions times days, not by lines. A region too
+young to have had some weekday yet gets its mean daily count for that day.
 """
 
 from __future__ import annotations
@@ -33,13 +34,16 @@ def weekday_forecast(daily: DataFrame, end_day: dt.date, weeks: int = 4) -> Data
         "region", "trip_day", F.coalesce(F.col("trips"), F.lit(0)).alias("trips")
     )
     model = filled.groupBy("region", F.dayofweek("trip_day").alias("weekday")).agg(
-        F.avg("trips").alias("forecast_trips"), F.count(F.lit(1)).alias("history_days")
+        F.avg("trips").alias("same_weekday"), F.count(F.lit(1)).alias("history_days")
     )
-    ahead = F.pmod(F.col("weekday") - F.dayofweek(end) - F.lit(1), F.lit(7)) + F.lit(1)
-    return model.select(
+    overall = filled.groupBy("region").agg(F.avg("trips").alias("any_day"))
+    ahead = overall.select(
+        "region", "any_day", F.explode(F.sequence(F.date_add(end, 1), F.date_add(end, 7))).alias("forecast_day")
+    ).withColumn("weekday", F.dayofweek("forecast_day"))
+    return ahead.join(model, ["region", "weekday"], "left").select(
         "region",
-        F.date_add(end, ahead.cast("int")).alias("forecast_day"),
+        "forecast_day",
         "weekday",
-        "forecast_trips",
-        F.col("history_days").cast("long").alias("history_days"),
+        F.coalesce(F.col("same_weekday"), F.col("any_day")).alias("forecast_trips"),
+        F.coalesce(F.col("history_days"), F.lit(0)).cast("long").alias("history_days"),
     )
