@@ -6,24 +6,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A table up to this many bytes may be sent whole to every executor.
+BROADCAST_BYTES = 64 << 20
+
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, set up for ``checkpoint()``.
+    """The folder for scratch tables: ``spark.checkpoint.dir``, on shared storage.
 
-    The setting must name storage every executor can reach; jobs keep no
-    machine-local scratch files.
+    Without that setting, a folder beside the warehouse's tables, which all
+    executors share as well. Jobs keep no machine-local scratch files.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_scratch")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -39,4 +36,19 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    scratch = df.sparkSession.read.schema(df.schema).parquet(path)
+    scratch._scratch_path = path
+    return scratch
+
+
+def discard(df: DataFrame) -> None:
+    """Remove the files of a table from ``materialize`` that no later step reads."""
+    path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(df._scratch_path)
+    path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
+    """Marks a written table for broadcast if its counted rows fit; else Spark shuffles it."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
