@@ -29,27 +29,24 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     Repeated rows of one doc_id are counted each and kept or dropped together;
     a row without doc_id is a group of its own. Other columns are not read.
     """
-    squeezed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), without_space().alias("_squeezed"))
+    squeezed = docs.select("doc_id", without_space().alias("squeezed"))
     short = materialize(
-        squeezed.select("doc_id", F.octet_length("_squeezed").alias("size"), F.xxhash64(F.substring("_squeezed", 1, PREFIX)).alias("prefix")),
+        squeezed.select("doc_id", F.octet_length("squeezed").alias("size"), F.xxhash64(F.substring("squeezed", 1, PREFIX)).alias("prefix")),
         "text-lengths",
     )
     known = short.where(F.col("doc_id").isNotNull())
-    same_size = known.groupBy("size").agg(F.count("*").alias("n")).where("n > 1")
-    left = known.join(same_size, "size", "left_semi")
-    same_prefix = left.groupBy("size", "prefix").agg(F.count("*").alias("n")).where("n > 1")
-    candidates = materialize(left.join(same_prefix, ["size", "prefix"], "left_semi").select("doc_id").distinct(), "candidates")
-    candidates = broadcast_if_small(candidates, 16)
-
-    hashed = materialize(
-        docs.select("doc_id", "text")
-        .join(candidates, "doc_id", "left_semi")
-        .select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.sha2(without_space(), 256).alias("digest")),
-        "full-hashes",
-    )
+    same_size = known.groupBy("size").agg(F.count("*").alias("n")).where("n > 1").select("size")
+    left = known.join(broadcast_if_small(same_size, 16), "size", "left_semi")
+    same_prefix = left.groupBy("size", "prefix").agg(F.count("*").alias("n")).where("n > 1").select("size", "prefix")
+    candidates = left.join(broadcast_if_small(same_prefix, 32), ["size", "prefix"], "left_semi").select("doc_id").distinct()
+    candidates = broadcast_if_small(materialize(candidates, "candidates"), 16)
+
+    hashed = docs.select("doc_id", "text").join(candidates, "doc_id", "left_semi")
+    hashed = hashed.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("chars"), F.sha2(without_space(), 256).alias("digest"))
+    hashed = materialize(hashed, "full-hashes")
     best = F.struct(F.col("chars"), (-F.col("doc_id")).alias("id"))
     groups = hashed.groupBy("digest").agg((-F.max(best)["id"]).alias("keep_id"), F.count("*").alias("group_size"))
-    members = hashed.join(groups, "digest").select("doc_id", "keep_id", "group_size")
+    members = hashed.join(broadcast_if_small(groups, 128), "digest").select("doc_id", "keep_id", "group_size")
     alone = short.join(candidates, "doc_id", "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return members.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
 

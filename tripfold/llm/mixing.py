@@ -18,68 +18,71 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
 
     Sources in order of code point, null last, get the weights in turn and share
     all words by weight. No target exceeds ``most_epochs`` times its source; the
-    rest is shared again among the others. The final shares of uncapped sources
-    are one common level times their weight. It is found in one pass over the
-    sources in order of the level at which each reaches its cap.
+    rest is shared again among the others. So the sources that stay below that
+    limit get one common level times their weight. The level is found in one pass
+    over the sources (a table of one row each) by the level that fills each.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (turn % len(weights) + 1).cast("int"))
-    cap = F.col("source_size") * float(most_epochs)
-    sources = sources.withColumn("weight", weight).withColumn("cap", cap).withColumn("full_at", F.col("cap") / F.col("weight"))
-    by_level = Window.orderBy("full_at", F.col("source").asc_nulls_last())
+    sources = sources.withColumn("weight", weight).withColumn("cap", F.col("source_size") * float(most_epochs))
+    order = Window.orderBy(F.col("cap") / F.col("weight"), F.col("source").asc_nulls_last())
+    filled = F.coalesce(F.sum("cap").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     everything = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    before = by_level.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = by_level.rowsBetween(0, Window.unboundedFollowing)
-    level = (F.sum("source_size").over(everything) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))) / F.sum("weight").over(onwards)
-    sources = sources.withColumn("level", F.when(level <= F.col("full_at"), level))
-    level = F.coalesce(F.min(F.struct("full_at", "level")).over(everything)["level"], F.lit(float("inf")))
-    first = F.first("level", ignorenulls=True).over(by_level.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return sources.withColumn("target", F.least("cap", F.coalesce(first, F.lit(float("inf"))) * F.col("weight"))).select("source", "source_size", "target")
+    sources = sources.withColumn("level", (F.sum("source_size").over(everything) - filled) / open_weight)
+    sources = sources.withColumn("level", F.when(F.col("level") * F.col("weight") <= F.col("cap"), F.col("level")))
+    level = F.first("level", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return sources.select("source", "source_size", F.least(F.col("cap"), F.coalesce(level * F.col("weight"), F.col("cap"))).alias("target"))
 
 
-def shuffle_keys(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Adds ``_key``, a number from the hash of doc_id that is the same in every run."""
-    return docs.withColumn("_key", F.xxhash64("doc_id", F.lit(seed)))
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
+    """Per document: doc_id, size, source_size, target and copies (how often the mix has it).
 
-
-def source_cuts(docs: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS) -> tuple[DataFrame, DataFrame]:
-    """Documents' sizes, and per source its target, whole epochs and last key of the part epoch.
-
-    A source's documents are ranged by key. Sums per range of keys, a table of
-    bounded size per source, show the range in which the budget ends; only that
-    range's documents are then sorted. The document at the cut goes in if more
-    than half of it fits, so the words taken differ from the target by half a
-    document at most.
+    A source gives all its documents for every whole time that its target holds
+    it, and for the rest documents in the order of a hash of doc_id, up to the
+    one at which the budget ends; that one goes in if at least half of it fits.
+    Running sums over ranges of that hash (at most 2**16 a source) show the range
+    with the end, and only that range is sorted by document. A null text has
+    size 0; null is a source like the others; rows that share a doc_id are taken
+    or left together. Runs agree, as the hash depends on doc_id and ``seed`` only.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sizes = materialize(shuffle_keys(docs.select("doc_id", "source", size.alias("size")), seed), "document-sizes")
-    targets = materialize(source_targets(sizes, weights, most_epochs), "source-targets")
-    targets = targets.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-    targets = targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
-
-    span = F.shiftright("_key", 64 - KEY_BITS)
-    ranges = sizes.groupBy("source", span.alias("span")).agg(F.sum("size").alias("words"))
-    in_order = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(in_order), F.lit(0)))
-    same_source = F.col("r.source").eqNullSafe(F.col("t.source"))
-    at_cut = (
-        ranges.alias("r")
-        .join(targets.alias("t"), same_source & (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
-        .select("r.source", "span", "before", "rest")
-    )
-    inside = Window.partitionBy("s.source").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2
-    last = (
-        sizes.withColumn("span", span).alias("s")
-        .join(at_cut.alias("c"), F.col("s.source").eqNullSafe(F.col("c.source")) & (F.col("s.span") == F.col("c.span")))
-        .select(F.col("s.source"), "_key", "c.span", "rest", reached.alias("reached"))
-        .groupBy("source")
-        .agg(F.coalesce(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("_key"))), F.shiftleft(F.min("span").cast("long"), 64 - KEY_BITS) - 1).alias("last_key"), F.min("span").alias("first_span"))
-        .withColumn("last_key", F.when(F.col("first_span") > -(1 << (KEY_BITS - 1)), F.col("last_key")).otherwise(F.col("last_key")))
+    key = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    sizes = docs.select("doc_id", "source", size.alias("size"), key.alias("key"), F.shiftright(key, 64 - KEY_BITS).alias("span"))
+    sizes = materialize(sizes, "document-sizes")
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    targets = source_targets(sizes, weights, most_epochs).withColumn("epochs", epochs)
+    targets = materialize(targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "source-targets")
+
+    before = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = sizes.groupBy("source", "span").agg(F.sum("size").alias("words"))
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    ends_here = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))
+    at_end = ranges.join(F.broadcast(_named(targets, "t")), F.col("source").eqNullSafe(F.col("t_source"))).withColumn("rest", F.col("t_rest")).where(ends_here)
+    at_end = materialize(at_end.select("source", "span", "before", "rest"), "cut-ranges")
+
+    last = sizes.join(F.broadcast(_named(at_end, "c")), F.col("source").eqNullSafe(F.col("c_source")) & (F.col("span") == F.col("c_span")))
+    inside = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    middle = F.col("c_before") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2
+    last = last.withColumn("fits", middle <= F.col("c_rest")).groupBy("source").agg(F.max(F.when(F.col("fits"), F.col("key"))).alias("last_key"))
+    cuts = _named(at_end, "c").join(_named(last, "l"), F.col("c_source").eqNullSafe(F.col("l_source")), "left")
+    cuts = _named(targets, "t").join(cuts, F.col("t_source").eqNullSafe(F.col("c_source")), "left").drop("c_source", "l_source")
+    cuts = materialize(cuts, "source-cuts")
+
+    in_rest = F.col("c_span").isNull() | (F.col("span") < F.col("c_span")) | (F.col("span") == F.col("c_span")) & F.coalesce(F.col("key") <= F.col("l_last_key"), F.lit(False))
+    return sizes.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("t_source"))).select(
+        "doc_id", "size", F.col("t_source_size").alias("source_size"), F.col("t_target").alias("target"),
+        (F.col("t_epochs") + F.when(in_rest & (F.col("t_rest") > 0), 1).otherwise(0)).cast("int").alias("copies"),
     )
-    cuts = targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
-    return sizes, materialize(cuts.select("t.source", "source_size", "target", "epochs", "last_key"), "source-cuts")
 
 
-COPIES = F.col if False else None
+def _named(table: DataFrame, prefix: str) -> DataFrame:
+    return table.select(*[F.col(c).alias(f"{prefix}_{c}") for c in table.columns])
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them."""
+    copies = materialize(mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
+    taken = docs.join(_named(copies, "mix"), F.col("doc_id") == F.col("mix_doc_id"))
+    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)

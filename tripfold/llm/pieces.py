@@ -22,7 +22,8 @@ from tripfold.llm.subwords import ChunkEncoder
 from tripfold.llm.words import bounded
 
 SPACE = "▁"
-NEVER = np.int64(2**40)
+NEVER = np.int32(2**30)
+BLOCK = 8000  # words whose symbols are merged together: their arrays fit a processor's cache
 _loaded: dict = {}
 
 
@@ -66,21 +67,40 @@ class PieceModel:
                 sides = [int(self._char[ord(x)]) if len(x) == 1 else ids.get(x, -1) for x in (name[:cut], name[cut:])]
                 if min(sides) >= 0:
                     pairs[sides[0] << 22 | sides[1]] = i
-        self._keys = np.array(sorted(pairs), np.int64)
-        self._merged = np.array([pairs[k] for k in self._keys.tolist()], np.int64)
-        self._ranks = ranks[self._merged].astype(np.int64)
+        self._spread(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64), ranks)
         shown = [bytes([self._bytes.tolist().index(i)]) if model.is_byte(i) else b"" if special[i] else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
         self._shown = np.frombuffer(b"".join(shown), np.uint8)
         self._shown_bounds = bounds_of(np.array([len(x) for x in shown]))
 
+    def _spread(self, keys: np.ndarray, merged: np.ndarray, ranks: np.ndarray) -> None:
+        """Lays the pairs of each left symbol into one table, shifted so that no two pairs share a place."""
+        left, right = keys >> 22, keys & (1 << 22) - 1
+        room, rng = 32 * len(keys), np.random.default_rng(0)
+        self._shift = np.zeros(self.size + 0x110000, np.int32)
+        self._owner = np.full(room + self.size + 0x110000, -1, np.int32)
+        self._rank, self._merged = np.full(len(self._owner), NEVER), np.zeros(len(self._owner), np.int32)
+        order = np.argsort(left, kind="stable")
+        rows = np.split(order, np.flatnonzero(np.diff(left[order])) + 1)
+        for row in sorted(rows, key=len, reverse=True):
+            shift = 0
+            while (self._owner[right[row] + shift] >= 0).any():
+                shift = int(rng.integers(room))
+            places = right[row] + shift
+            self._shift[left[row[0]]] = shift
+            self._owner[places], self._merged[places], self._rank[places] = left[row], merged[row], ranks[merged[row]]
+
     def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's rank (``NEVER`` if it forms no piece) and piece."""
-        key = left << 22 | right
-        at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
-        return np.where(self._keys[at] == key, self._ranks[at], NEVER), self._merged[at]
+        at = self._shift[left] + right
+        return np.where(self._owner[at] == left, self._rank[at], NEVER), self._merged[at]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all words and the bounds between words."""
+        blocks = [self._encode_block(words[at : at + BLOCK]) for at in range(0, len(words), BLOCK)]
+        lengths = [np.diff(bounds) for _, bounds in blocks]
+        return np.concatenate([np.zeros(0, np.int64), *(ids for ids, _ in blocks)]), bounds_of(np.concatenate([np.zeros(0, np.int64), *lengths]))
+
+    def _encode_block(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = "".join([" " + w for w in words]).replace(" ", SPACE)
         symbols = self._char[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
         owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1)

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 
 from tripfold.llm.ragged import bounds_of, positions
 
-KEPT = 600_000
+KEPT = 1_000_000
 _INNER_SPACE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
 
@@ -47,7 +48,7 @@ class ChunkEncoder:
             numbers.append(np.fromiter(map(self._index.__getitem__, parts), np.int64, len(parts)))
             counts.append(len(parts))
         if len(self._index) > known:
-            new = list(self._index)[known:] if known == 0 else [k for k, _ in zip(reversed(self._index), range(len(self._index) - known))][::-1]
+            new = list(islice(reversed(self._index), len(self._index) - known))[::-1]
             ids, bounds = self._encode(new)
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._bounds = np.concatenate([self._bounds, bounds[1:] + self._bounds[-1]])
@@ -73,7 +74,7 @@ def cut_before_words(text: str) -> list[str]:
     """
     if not text:
         return []
-    parts = (_WORD_START if _INNER_SPACE.search(text) else " ").split(text) if _INNER_SPACE.search(text) else text.split(" ")
+    parts = _WORD_START.split(text) if _INNER_SPACE.search(text) else text.split(" ")
     parts[0] = " " + parts[0]
     return parts
 
