@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfold.llm import exact, mixing, pieces
+from tripfold.llm import exact, languages, licenses, mixing, pieces
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +43,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
     mix = mixing.mix_sources(_documents(spark, folder))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its predicted language, from a model that saw four fifths of the labelled documents."""
+    docs = _documents(spark, folder)
+    model = languages.fit_languages(docs.where(_fold(5) != 0))
+    found = languages.identify_languages(docs, model)
+    return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, the places of the three base phrases, and the labels of all license signatures found."""
+    return licenses.scan_licenses(_documents(spark, folder))

@@ -59,6 +59,7 @@ class Slice:
     """A run of whole words: where they start and end, and hashes of any byte range."""
 
     def __init__(self, data: np.ndarray, breaks: np.ndarray, word: np.ndarray):
+        self.data = data
         size = len(data)
         fresh = np.zeros(size + 1, bool)
         fresh[breaks] = True
