@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfold.llm import exact, languages, licenses, mixing, pieces
+from tripfold.llm import exact, languages, licenses, mixing, near, pieces, scoring, token_files, vectors
+from tripfold.session import scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,3 +57,28 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, the places of the three base phrases, and the labels of all license signatures found."""
     return licenses.scan_licenses(_documents(spark, folder))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of 3-word shingles, and the first document of those that nine tenths similarity leads to."""
+    return near.near_duplicates(_documents(spark, folder), n=3, percent=90)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by word counts and by an attention model, learned from nine tenths of the documents."""
+    docs = _documents(spark, folder)
+    vocabulary_file = vocabulary("byte_bpe_50k.json")
+    scores = scoring.score_texts(docs, "crc32(cast(doc_id AS string)) % 10 <> 0", vocabulary_file)
+    return scores.withColumn("held_out", _fold(10) == 0)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vectors.nearest_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), "vec_id % 20 = 0")
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents as token files and reads them back: per document its place, its length and a checksum of its ids."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), vocabulary("byte_bpe_50k.json"), path, end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
