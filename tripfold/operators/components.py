@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from tripfold.session import materialize
 
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where component is the smallest node id in the component.
@@ -31,7 +29,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label")
     )
     labels = materialize(labels, "cc-labels")
-    for _ in range(MAX_ROUNDS):
+    while True:
         spread = (
             sym.join(labels.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
