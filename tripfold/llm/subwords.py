@@ -15,7 +15,7 @@ import numpy as np
 
 from tripfold.llm.ragged import bounds_of, positions
 
-KEPT = 1_000_000
+KEPT = 1_500_000
 _INNER_SPACE = re.compile(r" (?!\S)")
 _WORD_START = re.compile(r" (?=\S)")
 

@@ -9,9 +9,11 @@ of symbols. Lengths tell which symbols cover a document, so it can be decoded al
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,9 @@ OFTEN = 8
 #: Passes over a shard end when one shortens it by less than this share.
 LEAST_GAIN = 0.03
 _HASHED = 1 << 18
+_LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
+_MARKS = ".,;:!?"
+_WORD = re.compile(f"( ?[{''.join(_LETTERS)}]+)([{_MARKS}]?)").fullmatch
 
 
 @dataclass
@@ -107,13 +112,27 @@ def token_encoder(path: str) -> tuple[ChunkEncoder, int]:
 
     model = Tokenizer.from_file(path)
     special = [t.content for t in model.get_added_tokens_decoder().values()]
+    merge, split = model.model.tokenize, model.pre_tokenizer.pre_tokenize_str
+    spelt = {ord(c): split(c)[0][0] for c in _LETTERS} | {0x20: split(" ")[0][0]}
+    marks = {m: model.encode(m, add_special_tokens=False).ids for m in ("", *_MARKS)}
 
     def cut(text: str) -> list[str]:
         return [" " + text] if any(s in text for s in special) else cut_before_words(text)
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in model.encode_batch_fast([chunk_text(c) for c in chunks], add_special_tokens=False)]
-        return np.array([i for own in ids for i in own], np.int32), bounds_of(np.array([len(own) for own in ids]))
+        """Chunks of one word with or without marks after it go straight to the merges; others are split by the library."""
+        found, others = [], []
+        for chunk in chunks:
+            text = chunk_text(chunk)
+            if word := _WORD(text):
+                found.append([t.id for t in merge(word[1].translate(spelt))] + marks[word[2]])
+            else:
+                others.append((len(found), text))
+                found.append([])
+        for (at, _), encoding in zip(others, model.encode_batch_fast([t for _, t in others], add_special_tokens=False)):
+            found[at] = encoding.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), bounds_of(lengths)
 
     return ChunkEncoder(cut, encode), model.get_vocab_size()
 
