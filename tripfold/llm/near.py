@@ -6,7 +6,9 @@ selects. Each n-gram that only one of two documents has changes at most one band
 so the bands in which two sketches differ are a lower bound of the symmetric
 difference. Similar documents of a size class differ in a known number of n-grams
 at most. With one band more than that, they agree in a whole band (pigeonhole),
-which an equality join finds.
+which an equality join finds. A few further bands make up for empty ones, in which
+unrelated documents agree. Pairs whose ``BITS``-bit sketches differ in more bits than
+similar documents can differ in n-grams are dropped; the others' sets are compared.
 
 **Large buckets.** Thousands of near copies share bands. Their links to the smallest
 document of the bucket, its hub, join most of them into one component. Only documents
@@ -30,7 +32,7 @@ from tripfold.operators.components import connected_components
 from tripfold.session import broadcast_if_small, materialize
 
 #: Size classes grow by this factor; a larger one means more bands, a smaller one more documents in two classes.
-CLASS_GROWTH = 1.4
+CLASS_GROWTH = 1.25
 #: Buckets of so many documents at most are compared pair by pair at once.
 FEW = 12
 #: Bits of the sketches that tell documents of large buckets apart.
@@ -68,23 +70,38 @@ class Bands:
         edges = [1]
         while edges[-1] < 2**40:
             edges.append(max(edges[-1] + 1, int(edges[-1] * CLASS_GROWTH)))
-        self._edges = np.array(edges)
+        self._edges, self._counts = np.array(edges), {}
 
     def _class(self, size: int) -> int:
         return int(np.searchsorted(self._edges, size, "right")) - 1
 
+    def _count(self, level: int) -> tuple[int, int]:
+        """The number of bands of a class, and how many of them may be empty and still leave a full one that agrees."""
+        most = 2 * (int(self._edges[level + 1]) - 1) * (100 - self._percent) // (100 + self._percent)
+        least_grams, spare = self._edges[level] * self._percent / 100, 0
+        while most:
+            empty = (most + 1 + spare) * np.exp(-least_grams / (most + 1 + spare))
+            if spare >= empty + 2 * np.sqrt(empty) or spare >= most:
+                break
+            spare += max(1, spare // 16)
+        return (most + 1 + spare, spare) if most else (0, 0)  # 0: only equal sets are similar
+
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        """The band keys of a set: for its own size class, and for the next if similar sets reach into it."""
+        """The band keys of a set: for its own size class, and for those into which similar sets reach."""
         if not len(grams):
             return grams
         running = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(grams)])
         found = [grams[:0]]
-        for level in {self._class(len(grams)), self._class(len(grams) * 100 // self._percent)}:
-            most = 2 * (int(self._edges[level + 1]) - 1) * (100 - self._percent) // (100 + self._percent)
-            if most:  # else only equal sets are similar
-                starts = (np.arange(most + 1, dtype=np.float64) * (2.0**64 / (most + 1))).astype(np.uint64)
+        for level in range(self._class(len(grams)), self._class(len(grams) * 100 // self._percent) + 1):
+            if level not in self._counts:
+                self._counts[level] = self._count(level)
+            count, spare = self._counts[level]
+            if count:
+                starts = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
                 cuts = np.append(np.searchsorted(grams, starts), len(grams))
-                found.append(mix((running[cuts[1:]] ^ running[cuts[:-1]]) + mix(starts + np.uint64(level))))
+                keys = mix((running[cuts[1:]] ^ running[cuts[:-1]]) + mix(starts + np.uint64(level)))
+                full = cuts[1:] > cuts[:-1]
+                found.append(keys[full] if count - full.sum() <= spare else keys)
         return np.concatenate(found)
 
 
@@ -131,6 +148,22 @@ def _linked(pairs: DataFrame, docs: DataFrame, n: int, percent: int) -> DataFram
     return materialize(both.mapInArrow(compare, "a long, b long"), "links")
 
 
+def _possible(pairs: DataFrame, bits: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sizes and sketches."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ours, theirs = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1) for c in ("a_bits", "b_bits"))
+            total = batch.column("total").to_numpy()
+            apart = np.maximum(np.bitwise_count(ours ^ theirs).sum(axis=1, dtype=np.int64), batch.column("sizes_apart").to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(pa.array(apart * (100 + percent) <= total * (100 - percent)))
+
+    side = lambda c: bits.select(F.col("first").alias(c), F.col("grams").alias(f"{c}_grams"), F.col("bits").alias(f"{c}_bits"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    both = both.select("a", "b", "a_bits", "b_bits", (F.col("a_grams") + F.col("b_grams")).alias("total"), F.abs(F.col("a_grams") - F.col("b_grams")).alias("sizes_apart"))
+    return both.mapInArrow(compare, "a long, b long")
+
+
 def _close_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of a bucket (key, size) that lie in different components and may be similar by their sketches."""
 
@@ -185,14 +218,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     pairs = buckets.where("size = 2").select(F.col("hub").alias("a"), F.col("last").alias("b"))
     pairs = pairs.union(few.alias("x").join(few.alias("y"), "key").where("x.doc < y.doc").select("x.doc", "y.doc"))
     pairs = pairs.union(inside.where((F.col("size") > FEW) & (F.col("doc") != F.col("hub"))).select("hub", "doc")).distinct()
-    links = _linked(materialize(pairs, "pairs"), docs, n, percent)
+    bits = broadcast_if_small(sketches.where("doc_id = first").select("first", "grams", "bits"), BITS // 8 + 24)
+    links = _linked(materialize(_possible(pairs, bits, percent), "pairs"), docs, n, percent)
     components = broadcast_if_small(_components(links), 24)
 
     large = inside.where(F.col("size") > FEW).select("key", "size", F.col("doc").alias("first"))
     large = materialize(large.join(components, "first", "left").withColumn("component", F.coalesce("component", "first")), "large-buckets")
     apart = large.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     large = large.join(broadcast_if_small(apart, 16), "key", "left_semi")
-    bits = sketches.where("doc_id = first").select("first", "grams", "bits").join(broadcast_if_small(large.select("first").distinct(), 16), "first", "left_semi")
     close = materialize(_close_pairs(large.join(bits, "first").withColumnRenamed("first", "doc"), percent), "close-pairs")
     if not close.isEmpty():
         links = links.union(_linked(close, docs, n, percent))
