@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripfold.operators.forecast import weekday_forecast
 from tripfold.operators.hotspots import origin_hotspots
-from tripfold.plans.demand import region_daily_counts
+from tripfold.plans.demand import region_daily_counts, trip_demand_forecast
 from tripfold.sources.schemas import TYPED_TRIPS
 
 
@@ -114,3 +114,15 @@ def test_forecast_matches_pandas_rule(spark, tiny_dir):
             expect.append((region, day, sum(same) / len(same)))
     got_rows = sorted((r.region, r.forecast_day, round(r.forecast_trips, 9)) for r in got.itertuples())
     assert got_rows == sorted((a, b, round(c, 9)) for a, b, c in expect)
+
+
+def test_forecast_follows_the_last_complete_day_whatever_wrong_dates_say(spark, tiny_dir, scratch):
+    """The second feed has a line made up for the test: a trip dated long after its file arrived."""
+    feed = spark.read.parquet(f"{tiny_dir}/trips.parquet")
+    wrong = feed.where("region IS NOT NULL AND origin_coord LIKE 'POINT (%' AND datetime LIKE '2026-05-1%'").limit(1)
+    wrong = wrong.selectExpr(*[f"'2062-04-11 08:00:00' AS {c}" if c == "datetime" else c for c in feed.columns])
+    feed.unionByName(wrong).write.parquet(f"{scratch}/trips.parquet")
+    forecast = sorted(map(tuple, trip_demand_forecast(spark, tiny_dir).collect()))
+    assert sorted({r[1] for r in forecast}) == [dt.date(2026, 6, k) for k in range(1, 8)]
+    assert sum(r[3] > 0 for r in forecast) > len(forecast) / 2
+    assert sorted(map(tuple, trip_demand_forecast(spark, scratch).collect())) == forecast

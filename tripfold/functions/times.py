@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted layout of a trip time: date, a space or 'T', clock time, then an
 # optional fraction of one to six digits.
-TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TRIP_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 MICROS_PER_DAY = 86_400_000_000
 HALF_DAY_MICROS = MICROS_PER_DAY // 2

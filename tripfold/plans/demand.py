@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripfold.functions.times import round_to_day
 from tripfold.operators.forecast import weekday_forecast
 from tripfold.operators.hotspots import origin_hotspots
-from tripfold.operators.validate import valid_trips
+from tripfold.operators.validate import classify_lines, valid_trips
 from tripfold.session import materialize
 from tripfold.sources.tables import read_feed
 
@@ -21,19 +21,27 @@ def origin_hotspot_clusters(spark: SparkSession, folder: str, cell_deg: float =
 
 
 def region_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid trips per region label and rounded day (lines without a region or time left out)."""
-    typed = valid_trips(read_feed(spark, folder)).where(
-        F.col("region").isNotNull() & F.col("event_ts").isNotNull()
+    """Valid trips per region label and rounded day, and the latest trip time among them.
+
+    Lines without a region or time are left out, and so are trips dated after the
+    day on which their file arrived: a trip can't be reported before it starts.
+    """
+    lines = classify_lines(read_feed(spark, folder)).where(
+        F.col("reason").isNull() & F.col("region").isNotNull() & F.col("event_ts").isNotNull()
     )
-    return typed.groupBy("region", round_to_day(F.col("event_ts")).alias("trip_day")).agg(
-        F.count(F.lit(1)).alias("trips")
+    arrived = F.regexp_extract("src_file", r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    possible = arrived.isNull() | (F.to_date("event_ts") <= arrived)
+    return lines.where(possible).groupBy("region", round_to_day(F.col("event_ts")).alias("trip_day")).agg(
+        F.count(F.lit(1)).alias("trips"), F.max("event_ts").alias("latest")
     )
 
 
 def trip_demand_forecast(spark: SparkSession, folder: str, weeks: int = 4) -> DataFrame:
-    """Trips per region for each of the 7 days after the feed's last day."""
+    """Trips per region for each of the 7 days after the feed's last complete day.
+
+    A rounded day ends at noon, so the last one that is complete is the date half
+    a day before the latest trip.
+    """
     daily = materialize(region_daily_counts(spark, folder), "daily")
-    end_day = daily.agg(F.max("trip_day")).first()[0]
-    if end_day is None:
-        return weekday_forecast(daily, dt.date(1970, 1, 1), weeks)
-    return weekday_forecast(daily, end_day, weeks)
+    end_day = daily.agg(F.to_date(F.max("latest") - F.expr("INTERVAL 12 HOURS"))).first()[0]
+    return weekday_forecast(daily, end_day or dt.date(1970, 1, 1), weeks)
