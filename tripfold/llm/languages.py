@@ -73,7 +73,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for n in range(LONGEST + 1):
                     hashes = characters.grams(n, np.arange(len(characters.at)))[1] if n else part.hashes(part.starts[which], part.ends[which])
                     keys, times = np.unique(hashes, return_counts=True)
-                    yield pa.RecordBatch.from_pydict({"lang": [str(name)] * len(keys), "n": pa.array(np.full(len(keys), n, np.int32)), "key": pa.array(keys.view(np.int64)), "times": pa.array(times.astype(np.int64))})
+                    yield pa.RecordBatch.from_pydict({"lang": pa.array([str(name)] * len(keys), pa.string()), "n": pa.array(np.full(len(keys), n, np.int32)), "key": pa.array(keys.view(np.int64)), "times": pa.array(times.astype(np.int64))})
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, least: int = 2) -> LanguageModel:

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Words of the longest signature.
 LONGEST = 32
@@ -74,7 +74,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     and has no labels and score 0. Columns other than doc_id and text are not read.
     """
     rules = read_rules()
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
+    words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), "")
     found = docs.select("doc_id", words.alias("words"))
     found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), _starts(F.col("words"), {r[2] for r in rules} | {p.split()[0] for p in BASE}).alias("starts"))
     phrases = F.array(*[F.struct(F.lit(p + " ").alias("phrase"), F.lit(label).alias("label")) for p, label in BASE.items()])
