@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain
+from itertools import compress as compress_list
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,9 @@ OFTEN = 8
 #: Passes over a shard end when one shortens it by less than this share.
 LEAST_GAIN = 0.03
 _HASHED = 1 << 18
-_LETTERS = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµº"]
-_MARKS = ".,;:!?"
-_WORD = re.compile(f"( ?[{''.join(_LETTERS)}]+)([{_MARKS}]?)").fullmatch
+_PLAIN = re.compile(r" ?\S+").fullmatch
+#: Chunks that the tokenizer gets at once, as lines of one text.
+_LINES = 500
 
 
 @dataclass
@@ -112,27 +112,27 @@ def token_encoder(path: str) -> tuple[ChunkEncoder, int]:
 
     model = Tokenizer.from_file(path)
     special = [t.content for t in model.get_added_tokens_decoder().values()]
-    merge, split = model.model.tokenize, model.pre_tokenizer.pre_tokenize_str
-    spelt = {ord(c): split(c)[0][0] for c in _LETTERS} | {0x20: split(" ")[0][0]}
-    marks = {m: model.encode(m, add_special_tokens=False).ids for m in ("", *_MARKS)}
+    line_end = model.encode("\n", add_special_tokens=False).ids
 
     def cut(text: str) -> list[str]:
         return [" " + text] if any(s in text for s in special) else cut_before_words(text)
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Chunks of one word with or without marks after it go straight to the merges; others are split by the library."""
-        found, others = [], []
-        for chunk in chunks:
-            text = chunk_text(chunk)
-            if word := _WORD(text):
-                found.append([t.id for t in merge(word[1].translate(spelt))] + marks[word[2]])
-            else:
-                others.append((len(found), text))
-                found.append([])
-        for (at, _), encoding in zip(others, model.encode_batch_fast([t for _, t in others], add_special_tokens=False)):
-            found[at] = encoding.ids
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), bounds_of(lengths)
+        """Chunks without inner white space are encoded as lines of longer texts: no id reaches over a line's end."""
+        texts = [chunk_text(c) for c in chunks]
+        plain = np.fromiter((len(line_end) == 1 and _PLAIN(t) is not None for t in texts), bool, len(texts))
+        lines, others = list(compress_list(texts, plain)), list(compress_list(texts, ~plain))
+        joined = ["\n".join(lines[at : at + _LINES]) + "\n" for at in range(0, len(lines), _LINES)]
+        found = [np.array(e.ids, np.int32) for e in model.encode_batch_fast(joined + others, add_special_tokens=False)]
+        flat = np.concatenate([np.zeros(0, np.int32), *found])
+        split = sum(map(len, found[: len(joined)]))
+        ends = np.flatnonzero(flat[:split] == line_end[0])
+        starts, lengths = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
+        starts[plain] = np.concatenate([[0], ends + 1])[: len(ends)]
+        lengths[plain] = ends - starts[plain]
+        lengths[~plain] = [len(f) for f in found[len(joined) :]]
+        starts[~plain] = split + bounds_of(lengths[~plain])[:-1]
+        return flat[positions(starts, lengths)], bounds_of(lengths)
 
     return ChunkEncoder(cut, encode), model.get_vocab_size()
 
