@@ -19,11 +19,14 @@ def _trip(i, region, lat, lon):
     return (i, "f", region, "src", dt.datetime(2024, 1, 1, 8), lat, lon, 0.0, 0.0)
 
 
-def _brute_force(rows, cell_deg, min_trips):
+def _brute_force(rows, cell_deg, density):
     counts = defaultdict(int)
     for r in rows:
         counts[(r[2], int((r[5] / cell_deg) // 1), int((r[6] / cell_deg) // 1))] += 1
-    dense = {k for k, n in counts.items() if n >= min_trips}
+    by_region = defaultdict(list)
+    for (region, _, _), n in counts.items():
+        by_region[region].append(n)
+    dense = {k for k, n in counts.items() if n * len(by_region[k[0]]) >= density * sum(by_region[k[0]])}
     seen, areas = set(), []
     for start in sorted(dense, key=repr):
         if start in seen:
@@ -35,7 +38,7 @@ def _brute_force(rows, cell_deg, min_trips):
             area.append((reg, a, b))
             for da in (-1, 0, 1):
                 for db in (-1, 0, 1):
-                    n = (reg, a + da, b + db)
+                    n = (reg, a + da, (b + db + 18000) % 36000 - 18000)
                     if n in dense and n not in seen:
                         seen.add(n)
                         stack.append(n)
@@ -54,13 +57,18 @@ def test_hotspots_match_flood_fill(spark):
     # A chain of touching cells running across several map tiles, with a bend.
     spots += [("C", 40.005 + 0.01 * k, -3.705, 5) for k in range(70)]
     spots += [("C", 40.695, -3.705 + 0.01 * k, 6) for k in range(1, 40)]
+    # Cells on both sides of longitude 180 are one area.
+    spots += [("D", -16.505, 179.995, 9), ("D", -16.505, -179.995, 9), ("D", -16.505, 178.005, 1)]
     for region, lat, lon, n in spots:
         for _ in range(n):
             i += 1
             rows.append(_trip(i, region, lat, lon))
     typed = spark.createDataFrame(rows, TYPED_TRIPS)
-    got = origin_hotspots(typed, 0.01, 5).collect()
-    assert sorted(((r["region"], r["cells"], r["trips"]) for r in got), key=repr) == _brute_force(rows, 0.01, 5)
+    got = origin_hotspots(typed, 0.01, 0.8).collect()
+    assert sorted(((r["region"], r["cells"], r["trips"]) for r in got), key=repr) == _brute_force(rows, 0.01, 0.8)
+    across = next(r for r in got if r["region"] == "D")
+    assert abs(abs(across["center_lon"]) - 180) < 1e-9
+    assert (round(across["west"], 6), round(across["east"], 6)) == (179.99, -179.99)
     by_region = defaultdict(list)
     for r in got:
         by_region[r["region"]].append((r["hotspot_rank"], r["trips"]))

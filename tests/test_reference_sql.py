@@ -8,13 +8,11 @@ import os
 import duckdb
 import pytest
 
-from tripfold.plans import feed, warehouse
+from tripfold.plans import demand, feed, quality, warehouse
 
-TABLES = ("trips", "d_region", "d_datasource", "d_dates", "d_coord", "f_trips")
+TABLES = ("trips", "feed_files", "d_region", "d_datasource", "d_dates", "d_coord", "f_trips")
 
-CASES = [
-    (feed, name) for name in feed.REFERENCE_SQL
-] + [(warehouse, name) for name in warehouse.REFERENCE_SQL]
+CASES = [(module, name) for module in (feed, quality, demand, warehouse) for name in module.REFERENCE_SQL]
 
 
 def _norm(v):

@@ -1,15 +1,15 @@
 """Pick-up hotspots: dense origin cells joined into areas.
 
 Origins are counted per region on a ``cell_deg`` grid (partial aggregation,
-so a crowded cell costs one row per task). Cells with at least ``min_trips``
-origins are dense; dense cells of one region that touch, sides or corners,
+so a crowded cell costs one row per task). Cells with ``density`` times the
+mean origins of the region's occupied cells are dense, whatever the volume; dense cells of one region that touch, sides or corners,
 form one hotspot: the connected components of the touching graph. They are
 found inside fixed-size map tiles first (a small union-find per tile, whose
 size is bounded by the tile's cell count, not by the data), then tile pieces
 touching across tile borders are joined with the distributed component
 operator. Every other step is an equi-join or an aggregate on cell keys; no
 pairwise comparison of trips is made. Cells on either side of longitude 180
-are not treated as touching.
+touch as well; the bounds of such a hotspot have a west above their east.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripfold.operators.common import join_nullsafe
 from tripfold.operators.components import connected_components
 from tripfold.session import materialize
 
@@ -78,9 +79,11 @@ def _tiled_components(dense: DataFrame, edges: DataFrame) -> DataFrame:
     return pieces.join(joined.withColumnRenamed("node", "piece"), "piece").select("node", "component")
 
 
-def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, min_trips: int = 5) -> DataFrame:
+def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3.0) -> DataFrame:
     """One row per hotspot: region, rank in the region by trips, size, centre and bounds."""
     scale = 1.0 / cell_deg
+    around = round(360 * scale)
+    typed = typed.withColumn("origin_lon", F.when(F.col("origin_lon") == 180, -180.0).otherwise(F.col("origin_lon")))
     cells = typed.groupBy(
         "region",
         F.floor(F.col("origin_lat") * F.lit(scale)).cast("long").alias("cell_lat"),
@@ -90,15 +93,17 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, min_trips: int = 5
         F.sum("origin_lat").alias("sum_lat"),
         F.sum("origin_lon").alias("sum_lon"),
     )
+    cells = materialize(cells, "origin-cells")
+    usual = cells.groupBy("region").agg(F.avg("trips").alias("usual"))
     dense = materialize(
-        cells.where(F.col("trips") >= min_trips).withColumn("node", F.monotonically_increasing_id()),
+        join_nullsafe(cells, usual, ["region"]).where(F.col("trips") >= density * F.col("usual")).drop("usual").withColumn("node", F.monotonically_increasing_id()),
         "dense-cells",
     )
     offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in FORWARD]))
     probes = dense.select("region", "cell_lat", "cell_lon", F.col("node").alias("src"), offsets.alias("o")).select(
         "region",
         (F.col("cell_lat") + F.col("o.a")).alias("n_lat"),
-        (F.col("cell_lon") + F.col("o.b")).alias("n_lon"),
+        (F.pmod(F.col("cell_lon") + F.col("o.b") + around // 2, F.lit(around)) - around // 2).alias("n_lon"),
         "src",
     )
     targets = dense.select(
@@ -112,15 +117,19 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, min_trips: int = 5
         & (F.col("n_lon") == F.col("t_lon")),
     ).select("src", "dst")
     comps = _tiled_components(dense, edges)
+    # A hotspot that spans over half the globe lies across longitude 180: its western longitudes count from 180 on.
+    west, shifted = F.col("cell_lon") < 0, F.col("cell_lon") + F.when(F.col("cell_lon") < 0, around).otherwise(0)
+    crosses = F.max("cell_lon") - F.min("cell_lon") > around // 2
+    turn = lambda lon: F.when(lon >= 180, lon - 360).otherwise(lon)
     areas = dense.join(comps, "node").groupBy("region", "component").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("trips").cast("long").alias("trips"),
         (F.sum("sum_lat") / F.sum("trips")).alias("center_lat"),
-        (F.sum("sum_lon") / F.sum("trips")).alias("center_lon"),
+        turn((F.sum("sum_lon") + F.when(crosses, 360 * F.sum(F.when(west, F.col("trips")).otherwise(0))).otherwise(0)) / F.sum("trips")).alias("center_lon"),
         (F.min("cell_lat") * F.lit(cell_deg)).alias("south"),
         ((F.max("cell_lat") + 1) * F.lit(cell_deg)).alias("north"),
-        (F.min("cell_lon") * F.lit(cell_deg)).alias("west"),
-        ((F.max("cell_lon") + 1) * F.lit(cell_deg)).alias("east"),
+        (F.when(crosses, F.min(shifted)).otherwise(F.min("cell_lon")) * F.lit(cell_deg)).alias("west"),
+        ((F.when(crosses, F.max(shifted) - around).otherwise(F.max("cell_lon")) + 1) * F.lit(cell_deg)).alias("east"),
         F.min(F.struct("cell_lat", "cell_lon")).alias("first_cell"),
     )
     rank = Window.partitionBy("region").orderBy(F.col("trips").desc(), F.col("first_cell"))

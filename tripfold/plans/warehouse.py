@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripfold.operators import warehouse_queries as wq
+from tripfold.operators.common import join_nullsafe
+from tripfold.session import materialize, scratch_path
 from tripfold.sources.schemas import SNOWFLAKE
 from tripfold.sources.tables import read_table
-from tripfold.sources.warehouse import stamp_literal
+from tripfold.sources.warehouse import stamp_literal, write_run
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -22,6 +24,41 @@ def warehouse_trip_view(spark: SparkSession, folder: str) -> DataFrame:
     return wq.trip_view(*_t(spark, folder, "f_trips", "d_coord", "d_region", "d_dates", "d_datasource"))
 
 
+def conform_warehouse_dimensions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """One row per dimension value instead of one per run, with all facts pointing at it.
+
+    Rows of equal value merge into the one with the smallest key; null equals null.
+    Keys without a row in their dimension stay. The merged tables are written to
+    ``target`` (a scratch folder by default); returned are the facts with their
+    merged keys and their route's region key.
+    """
+    target = target or scratch_path(spark, "conformed")
+    region, datasource, dates, coord, facts = _t(spark, folder, *SNOWFLAKE)
+
+    def merged(dim: DataFrame, name: str, key: str, values: list[str]) -> DataFrame:
+        """``key`` and the key that it merges into; writes the rows that stay."""
+        kept = join_nullsafe(dim, dim.groupBy(*values).agg(F.min(key).alias("kept")), values)
+        kept = materialize(kept, name)
+        write_run(kept.where(F.col(key) == F.col("kept")), target, name)
+        return kept
+
+    def follow(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+        joined = rows.join(keys.select(key, "kept"), key, "left")
+        return joined.withColumn(key, F.coalesce("kept", key)).drop("kept")
+
+    regions = merged(region, "d_region", "d_region_id", ["region"])
+    datasources = merged(datasource, "d_datasource", "d_datasource_id", ["datasource"])
+    days = merged(dates, "d_dates", "d_date_id", ["datetime"])
+    ends = [c for c in coord.columns if c.endswith(("_lat", "_lon"))]
+    routes = merged(follow(coord, regions, "d_region_id"), "d_coord", "d_coord_id", ["d_region_id", *ends])
+
+    facts = follow(follow(facts, datasources, "d_datasource_id"), days, "d_date_id")
+    facts = facts.join(routes.select("d_coord_id", "kept", "d_region_id"), "d_coord_id", "left")
+    facts = materialize(facts.withColumn("d_coord_id", F.coalesce("kept", "d_coord_id")), "facts")
+    write_run(facts, target, "f_trips")
+    return facts.select("id", "d_coord_id", "d_region_id", "d_datasource_id", "d_date_id", "count_grouped", "execution_datetime")
+
+
 def region_trip_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Trips (weighted by group size) and groups per region label."""
     return wq.trip_totals(*_t(spark, folder, "f_trips", "d_coord", "d_region"))
@@ -218,7 +255,24 @@ FROM f_trips f
 GROUP BY f.execution_datetime, s.datasource, CAST(d.datetime AS DATE)
 """
 
+CONFORM_WAREHOUSE_DIMENSIONS_SQL = """
+WITH r AS (SELECT d_region_id, MIN(d_region_id) OVER (PARTITION BY region) AS k FROM d_region),
+s AS (SELECT d_datasource_id, MIN(d_datasource_id) OVER (PARTITION BY datasource) AS k FROM d_datasource),
+d AS (SELECT d_date_id, MIN(d_date_id) OVER (PARTITION BY datetime) AS k FROM d_dates),
+routes AS (SELECT c.* REPLACE (COALESCE(r.k, c.d_region_id) AS d_region_id) FROM d_coord c LEFT JOIN r USING (d_region_id)),
+c AS (
+    SELECT d_coord_id, d_region_id, MIN(d_coord_id) OVER (
+        PARTITION BY d_region_id, origin_coord_lat, origin_coord_lon, dst_coord_lat, dst_coord_lon) AS k
+    FROM routes
+)
+SELECT id, COALESCE(c.k, f.d_coord_id), c.d_region_id, COALESCE(s.k, f.d_datasource_id), COALESCE(d.k, f.d_date_id),
+       count_grouped, execution_datetime
+FROM f_trips f LEFT JOIN c ON f.d_coord_id = c.d_coord_id LEFT JOIN s ON f.d_datasource_id = s.d_datasource_id
+LEFT JOIN d ON f.d_date_id = d.d_date_id
+"""
+
 REFERENCE_SQL = {
+    "conform_warehouse_dimensions": CONFORM_WAREHOUSE_DIMENSIONS_SQL,
     "warehouse_trip_view": WAREHOUSE_TRIP_VIEW_SQL,
     "region_trip_totals": REGION_TRIP_TOTALS_SQL,
     "top_regions": TOP_REGIONS_SQL,

@@ -82,6 +82,12 @@ QUARANTINE = _schema(
     ("value", StringType()),
     ("execution_datetime", TimestampNTZType()),
 )
+FEED_FILES = _schema(
+    ("file_id", LongType()),
+    ("src_file", StringType()),
+    ("arrived_at", TimestampNTZType()),
+    ("declared_lines", LongType()),
+)
 TYPED_TRIPS = _schema(
     ("trip_line_id", LongType()),
     ("src_file", StringType()),

@@ -27,22 +27,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_feed(spark: SparkSession, folder: str, name: str = "trips") -> DataFrame:
     """The raw trip feed table, all text, with its line ids.
 
-    Parsing is the costly part of every job over the feed. A large feed scans
-    as many splits as it has row groups; a feed stored as a few big row groups
-    would parse on a few cores, so it is spread round-robin over the cluster's
-    parallelism first. Row order never matters: ``trip_line_id`` carries it.
+    Row order never matters: ``trip_line_id`` carries it.
     """
     df = spark.read.schema(schemas.TRIP_FEED).parquet(table_path(folder, name))
-    df = df.select(*schemas.TRIP_FEED.fieldNames())
-    return spread(df)
+    return df.select(*schemas.TRIP_FEED.fieldNames())
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of delivered feed files, one row per delivery."""
+    return spark.read.schema(schemas.FEED_FILES).parquet(table_path(folder, "feed_files"))
 
 
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -82,7 +75,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     order = Window.orderBy("src_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(order), F.lit(0)))
     numbered = raw.join(
-        F.broadcast(splits.select("src_file", "_block", "_first", "_before")),
+        splits.select("src_file", "_block", "_first", "_before"),
         ["src_file", "_block"],
     )
     line_id = F.col("_before") + (F.col("_mono") - F.col("_first")) + F.lit(1)
