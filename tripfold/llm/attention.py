@@ -9,6 +9,8 @@ subword is scored once, in the window's second half, and sees at least half a wi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 from tripfold.llm.ragged import positions
@@ -17,17 +19,23 @@ CLASSES, SIZE, WINDOW, SCORED, CONTEXTS = 128, 16, 32, 16, 256
 _NEVER = np.float32(-1e9)
 
 
-def _features(ids: np.ndarray, beside: np.ndarray, vocabulary: int) -> np.ndarray:
-    """``SIZE`` features of each id by its neighbours on one side; ids not seen have zeros."""
-    counts = np.bincount(beside, minlength=vocabulary)
-    rank = np.full(vocabulary, CONTEXTS - 1)
-    rank[np.argsort(-counts, kind="stable")[: CONTEXTS - 1]] = np.arange(CONTEXTS - 1)
-    table = np.bincount(ids.astype(np.int64) * CONTEXTS + rank[beside], minlength=vocabulary * CONTEXTS).reshape(vocabulary, CONTEXTS)
-    table = np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1)).astype(np.float32)
-    table[np.bincount(ids, minlength=vocabulary) > 0] -= np.sqrt(np.bincount(rank[beside], minlength=CONTEXTS) / len(ids)).astype(np.float32)
-    weighted = table * np.sqrt(np.bincount(ids, minlength=vocabulary))[:, None]
+#: Counts of neighbouring subwords, by a label of the first (rows) and of the second (columns), in a table of the given shape.
+Tally = Callable[[np.ndarray, np.ndarray, tuple[int, int]], np.ndarray]
+
+
+def framed(ids: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What stands before each subword, the subwords (``end`` last), and where texts start."""
+    return np.insert(ids, bounds[:-1], end), np.insert(ids, bounds[1:], end), bounds + np.arange(len(bounds))
+
+
+def _features(table: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``SIZE`` features of each id by its counts with ``CONTEXTS`` neighbours on one side; ids not seen have zeros."""
+    usual = np.sqrt(table.sum(axis=0, dtype=float) / counts.sum()).astype(np.float32)
+    table = np.sqrt(table / np.maximum(counts, 1)[:, None].astype(np.float32))
+    table[counts > 0] -= usual
+    weighted = table * np.sqrt(counts)[:, None].astype(np.float32)
     axes = np.linalg.eigh((weighted.T @ weighted).astype(float))[1][:, ::-1][:, :SIZE]
-    return (table @ axes * 4).astype(np.float32)
+    return (table @ axes.astype(np.float32) * 4).astype(np.float32)
 
 
 def _classes(features: np.ndarray, counts: np.ndarray, rng: np.random.Generator) -> np.ndarray:
@@ -43,31 +51,30 @@ def _classes(features: np.ndarray, counts: np.ndarray, rng: np.random.Generator)
 
 
 class AttentionModel:
-    """Fitted on flat ``ids`` of texts with ``bounds`` between them; ``end`` stands before and after each text."""
+    """Counts come from ``tally``; the small matrices are fitted on flat ``ids`` of texts with ``bounds`` between them.
+
+    ``end`` stands before and after each text, in ``tally`` as well.
+    """
 
-    def __init__(self, ids: np.ndarray, bounds: np.ndarray, vocabulary: int, end: int, steps: int = 1000, seed: int = 0):
+    def __init__(self, tally: Tally, ids: np.ndarray, bounds: np.ndarray, vocabulary: int, end: int, steps: int = 1000, seed: int = 0):
         rng = np.random.default_rng(seed)
         self.end = end
-        flat, targets, starts = self._framed(ids, bounds)
-        counts = np.bincount(targets, minlength=vocabulary)
-        self.entering = _features(flat, targets, vocabulary)
-        self.group = _classes(_features(targets, flat, vocabulary), counts + 1e-3, rng).astype(np.int32)
-        before, own = self.group[flat], self.group[targets]
+        every = np.arange(vocabulary)
+        counts = tally(np.zeros(vocabulary, int), every, (1, vocabulary))[0].astype(float)
+        rank = np.full(vocabulary, CONTEXTS - 1)
+        rank[np.argsort(-counts, kind="stable")[: CONTEXTS - 1]] = np.arange(CONTEXTS - 1)
+        self.entering = _features(tally(every, rank, (vocabulary, CONTEXTS)), counts)
+        self.group = _classes(_features(tally(rank, every, (CONTEXTS, vocabulary)).T, counts), counts + 1e-3, rng).astype(np.int32)
         share = (counts + 0.1) / np.bincount(self.group, weights=counts + 0.1, minlength=CLASSES)[self.group]
-        times = np.bincount(targets.astype(np.int64) * CLASSES + before, minlength=vocabulary * CLASSES).reshape(vocabulary, CLASSES)
-        pairs = np.bincount(before * CLASSES + own, minlength=CLASSES**2).reshape(CLASSES, CLASSES)
+        times, follows = tally(self.group, every, (CLASSES, vocabulary)).T, tally(every, self.group, (vocabulary, CLASSES))
+        pairs = np.stack([np.bincount(self.group, weights=f, minlength=CLASSES) for f in follows.T], axis=1)
         self.log_share = np.log((times + 20 * share[:, None]) / (pairs.T[self.group] + 20)).astype(np.float32)
         small = lambda *shape: (rng.standard_normal(shape) * 0.3 / np.sqrt(SIZE)).astype(np.float32)
         prior = (pairs + 0.1) / (pairs.sum(axis=1, keepdims=True) + 0.1 * CLASSES)
-        follows = np.bincount(flat.astype(np.int64) * CLASSES + own, minlength=vocabulary * CLASSES).reshape(vocabulary, CLASSES)
         self.follows = np.log((follows + 10 * prior[self.group]) / (follows.sum(axis=1, keepdims=True) + 10)).astype(np.float32)
         self.weights = {"query": small(SIZE, SIZE), "key": small(SIZE, SIZE), "value": small(SIZE, SIZE), "out": small(SIZE, CLASSES), "place": np.zeros((SCORED, WINDOW), np.float32)}
         self._hidden = np.where(np.arange(WINDOW) <= np.arange(SCORED)[:, None] + WINDOW - SCORED, np.float32(0), _NEVER)
-        self._train(flat, targets, starts, steps, rng)
-
-    def _framed(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What the model sees before each subword, the subwords (``end`` last), and where texts start."""
-        return np.insert(ids, bounds[:-1], self.end), np.insert(ids, bounds[1:], self.end), bounds + np.arange(len(bounds))
+        self._train(*framed(ids, bounds, end), steps, rng)
 
     @staticmethod
     def _windows(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +129,7 @@ class AttentionModel:
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each text's natural log probability, its end included."""
-        flat, targets, starts = self._framed(ids, bounds)
+        flat, targets, starts = framed(ids, bounds, self.end)
         first, begin = self._windows(starts)
         group, logs = self.group[targets], self.log_share[targets, self.group[flat]].astype(np.float64)
         for at in range(0, len(first), 256):
