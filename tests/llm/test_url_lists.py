@@ -11,17 +11,22 @@ HOSTS = ["a.example", "b.a.example", "c.b.a.example", "other.example", "xa.examp
 START = datetime(2025, 1, 1)
 
 
+def key(target):
+    host, slash, path = target.rstrip("/").partition("/")
+    return host.lower() + slash + path
+
+
 def decide(url, at, entries):
     """The longest target that names the URL and whose last entry before the time has an action."""
     if not url or not at or "://" not in url:
         return None
     host, _, path = url.split("://", 1)[1].split("?")[0].partition("/")
-    host = host.lower()
+    host, page = host.lower(), key(f"{host}/{path}")
     best = None
-    for target in {t.lower() for t, d, _ in entries if t and d}:
-        if target not in (host, f"{host}/{path}") and not host.endswith("." + target):
+    for target in {key(t) for t, d, _ in entries if t and d}:
+        if target not in (host, page) and not host.endswith("." + target):
             continue
-        past = [(d, a or "") for t, d, a in entries if t and d and t.lower() == target and d <= at]
+        past = [(d, a or "") for t, d, a in entries if t and d and key(t) == target and d <= at]
         if past and max(past)[1]:
             best = max(best or (0,), (len(target), target, max(past)[1], max(past)[0]))
     return best and best[1:]
@@ -30,8 +35,9 @@ def decide(url, at, entries):
 def test_equals_checking_every_entry(spark):
     rng = random.Random(2)
     day = lambda: START + timedelta(days=rng.randrange(30))
-    entries = [(rng.choice([*HOSTS, "A.example", "example", "a.example/p1"]), day(), rng.choice(["block", "allow", None])) for _ in range(60)]
+    entries = [(rng.choice([*HOSTS, "A.example", "example", "a.example/p1", "Other.example/p1/", "xa.example/Path/P2", "b.a.example/Dir//"]), day(), rng.choice(["block", "allow", None])) for _ in range(120)]
     urls = [f"http://{h}/p{i}?q=1" for h in HOSTS for i in range(3)] + ["HTTP://A.Example", None, "", "no url"]
+    urls += ["http://other.example/p1/", "http://XA.example/Path/P2", "http://xa.example/path/p2", "http://b.a.example/Dir/?q=1", "http://b.a.example/Dir"]
     captures = [(i, rng.choice(urls), day() if rng.random() < 0.95 else None, "x") for i in range(600)]
     captures += captures[:5]
     table = spark.createDataFrame(captures, "page_id long, url string, fetched_at timestamp, spans string")

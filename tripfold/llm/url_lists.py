@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tripfold.session import broadcast_if_small, materialize
 
 _HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^:/?#\s]+)"
-_PAGE = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^?#]*[^/?#])/*(?:[?#]|\s*$)"
+_PATH = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*(/[^?#]*)"
+
+
+def target_key(target: Column) -> Column:
+    """A domain, or a page as host and path, in one spelling: the host in lower case, no slashes or white space at the end."""
+    target = F.rtrim(target, F.lit("/ \t\r\n"))
+    host = F.substring_index(target, "/", 1)
+    return F.concat(F.lower(host), F.substr(target, F.length(host) + 1))
 
 
 def url_keys(url: Column) -> Column:
@@ -16,7 +23,7 @@ def url_keys(url: Column) -> Column:
     host = F.rtrim(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("."))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    page = F.concat(host, F.regexp_extract(url, _PAGE, 1))
+    page = target_key(F.concat(host, F.regexp_extract(url, _PATH, 1)))
     return F.when(host != "", F.array_distinct(F.concat(F.array(page), domains)))
 
 
@@ -27,7 +34,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     action ends the one before it. Of entries with the same target and date the
     greatest action counts. Entries without target or date are left out.
     """
-    dated = entries.where("target IS NOT NULL AND listed_at IS NOT NULL").groupBy(F.lower("target").alias("target"), "listed_at").agg(F.max("action").alias("action"))
+    dated = entries.where("target IS NOT NULL AND listed_at IS NOT NULL").groupBy(target_key(F.col("target")).alias("target"), "listed_at").agg(F.max("action").alias("action"))
     until = F.lead("listed_at").over(Window.partitionBy("target").orderBy("listed_at"))
     spans = dated.select("target", F.struct(F.col("listed_at").alias("from"), until.alias("until"), "action").alias("span")).where("span.action IS NOT NULL")
     return spans.groupBy("target").agg(F.array_sort(F.collect_list("span")).alias("spans"))
