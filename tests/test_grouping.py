@@ -12,6 +12,7 @@ from tripfold.functions.geodesic import chord_limit_sq, ecef_km_py
 from tripfold.operators import similarity as sim
 from tripfold.operators.load import merged_groups
 from tripfold.operators.validate import classify_lines
+from tripfold.plans import grouping
 from tripfold.sources.tables import read_feed
 
 LIM = chord_limit_sq(10.0)
@@ -111,3 +112,23 @@ def test_merged_groups_on_odd_feed_match_sequential_rule(spark, odd_dir):
     got = {r.leader_line_id: r.count_grouped for r in leaders.select("leader_line_id", "count_grouped").collect()}
     assert got == dict(expect)
     assert sum(got.values()) + quarantine.count() == feed.count()
+
+
+def test_pair_count_of_a_dense_day_is_exact(spark, monkeypatch):
+    rnd = random.Random(3)
+    ends = [tuple((50 + rnd.uniform(0, 0.4), 14 + rnd.uniform(0, 0.6)) for _ in range(2)) for _ in range(250)]
+    times = [rnd.randint(1, 199) for _ in ends]
+    lines = [(o, d) for (o, d), n in zip(ends, times) for _ in range(n)]
+    assert len(lines) > 20_000
+    geo = _typed_rows(spark, [(i, "2026-03-01 08:00:00", o, d) for i, (o, d) in enumerate(lines)])
+    monkeypatch.setattr(grouping, "typed_geometry", lambda *_: geo)
+    expected = sum(n * (n - 1) // 2 for n in times)
+    for i, (o, d) in enumerate(ends):
+        expected += sum(times[i] * times[j] for j in range(i) if _near(o, ends[j][0]) and _near(d, ends[j][1]))
+    assert [(r.lines, r.pairs) for r in grouping.approx_similar_pair_count(spark, "").collect()] == [(len(lines), expected)]
+
+
+def test_pair_count_equals_listed_pairs(spark, odd_dir):
+    listed = sim.similar_pairs(grouping.typed_geometry(spark, odd_dir)).groupBy("day").count().collect()
+    counted = grouping.approx_similar_pair_count(spark, odd_dir).where("pairs > 0").collect()
+    assert {(r.trip_day - dt.date(1970, 1, 1)).days: r.pairs for r in counted} == {r.day: r["count"] for r in listed}
