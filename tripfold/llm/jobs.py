@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripfold.llm import exact, languages, licenses, mixing, near, pieces, scoring, token_files, vectors
-from tripfold.session import scratch_path
+from tripfold.llm import clusters, exact, languages, licenses, mixing, near, pieces, scoring, shards, token_files, vector_codes, vectors
+from tripfold.session import broadcast_if_small, materialize, scratch_path
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +83,36 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     token_files.write_token_files(_documents(spark, folder), vocabulary("byte_bpe_50k.json"), path, end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_shards(spark: SparkSession, folder: str, count: int = 8) -> DataFrame:
+    """Per document: its shard by doc_id, its slot there, and its shard if one more were added."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _documents(spark, folder).select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    found = shards.shard_rows(docs, "doc_id", count)
+    return found.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def _digest(numbers) -> str:
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its code in 16 hex pairs, its error, its label's total error, and the codebooks' digest."""
+    coded, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), keep=("label",))
+    by_label = materialize(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    pairs = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(broadcast_if_small(by_label, 32), F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.array_join(pairs, "").alias("code"), "error", "label_error", F.lit(_digest(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its cluster, its squared distance from the centre, these distances' sums, and the centre's digest."""
+    placed, centres = clusters.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    sums = placed.groupBy(F.col("cluster").alias("of")).agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    digests = F.element_at(F.array(*[F.lit(_digest(c)) for c in centres] or [F.lit("")]), F.col("cluster") + 1)
+    return placed.join(F.broadcast(sums), F.col("cluster") == F.col("of")).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), digests.alias("centroid_sha256")
+    )
