@@ -4,11 +4,14 @@
 sketch has one word per band; every n-gram is XORed into the band that its hash
 selects. Each n-gram that only one of two documents has changes at most one band,
 so the bands in which two sketches differ are a lower bound of the symmetric
-difference. Similar documents of a size class differ in a known number of n-grams
-at most. With one band more than that, they agree in a whole band (pigeonhole),
-which an equality join finds. A few further bands make up for empty ones, in which
-unrelated documents agree. Pairs whose ``BITS``-bit sketches differ in more bits than
-similar documents can differ in n-grams are dropped; the others' sets are compared.
+difference. Similar documents differ in a known number of n-grams at most. Each
+document gives one band more than that, its fullest ones in an order that all share.
+Of the bands in which two similar documents agree, the first in that order is then
+among those of both (pigeonhole), and an equality join finds it. Full bands are rare
+in unrelated documents. Size classes set the number of bands; a document whose partners
+may belong to the next class joins there too. Pairs whose ``BITS``-bit sketches differ
+in more bits than similar documents can differ in n-grams are dropped; the others' sets
+are compared.
 
 **Large buckets.** Thousands of near copies share bands. Their links to the smallest
 document of the bucket, its hub, join most of them into one component. Only documents
@@ -31,8 +34,6 @@ from tripfold.llm.words import bounded, mix, word_hashes
 from tripfold.operators.components import connected_components
 from tripfold.session import broadcast_if_small, materialize
 
-#: Size classes grow by this factor; a larger one means more bands, a smaller one more documents in two classes.
-CLASS_GROWTH = 1.25
 #: Buckets of so many documents at most are compared pair by pair at once.
 FEW = 12
 #: Bits of the sketches that tell documents of large buckets apart.
@@ -63,45 +64,41 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 class Bands:
-    """The bands of each size class for a similarity of ``percent`` or more."""
+    """The band keys by which sets with a similarity of ``percent`` or more find each other."""
 
     def __init__(self, percent: int):
-        self._percent = percent
-        edges = [1]
-        while edges[-1] < 2**40:
-            edges.append(max(edges[-1] + 1, int(edges[-1] * CLASS_GROWTH)))
-        self._edges, self._counts = np.array(edges), {}
-
-    def _class(self, size: int) -> int:
-        return int(np.searchsorted(self._edges, size, "right")) - 1
-
-    def _count(self, level: int) -> tuple[int, int]:
-        """The number of bands of a class, and how many of them may be empty and still leave a full one that agrees."""
-        most = 2 * (int(self._edges[level + 1]) - 1) * (100 - self._percent) // (100 + self._percent)
-        least_grams, spare = self._edges[level] * self._percent / 100, 0
-        while most:
-            empty = (most + 1 + spare) * np.exp(-least_grams / (most + 1 + spare))
-            if spare >= empty + 2 * np.sqrt(empty) or spare >= most:
-                break
-            spare += max(1, spare // 16)
-        return (most + 1 + spare, spare) if most else (0, 0)  # 0: only equal sets are similar
+        self._percent, self._counts = percent, {}
+
+    def _count(self, most: int) -> int:
+        """The number of bands of the class of sets up to ``most`` n-grams: enough full ones for the largest sets."""
+        if most not in self._counts:
+            apart = self._apart(most, most)
+            spare, empty = 0, float(apart)
+            while spare < min(apart, empty + 2 * np.sqrt(empty)):
+                spare += max(1, spare // 16)
+                empty = (apart + 1 + spare) * np.exp(-most / (apart + 1 + spare))
+            self._counts[most] = apart + 1 + spare
+        return self._counts[most]
+
+    def _apart(self, one: int, other: int) -> int:
+        """In how many n-grams similar sets of these sizes differ at most."""
+        return (one + other) * (100 - self._percent) // (100 + self._percent)
 
     def keys(self, grams: np.ndarray) -> np.ndarray:
-        """The band keys of a set: for its own size class, and for those into which similar sets reach."""
-        if not len(grams):
-            return grams
-        running = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(grams)])
-        found = [grams[:0]]
-        for level in range(self._class(len(grams)), self._class(len(grams) * 100 // self._percent) + 1):
-            if level not in self._counts:
-                self._counts[level] = self._count(level)
-            count, spare = self._counts[level]
-            if count:
+        """The keys of a set: for its own size class, and for those into which similar sets reach."""
+        found = [np.zeros(0, np.uint64)]
+        running = np.concatenate([found[0], [np.uint64(0)], np.bitwise_xor.accumulate(grams)]) if len(grams) else grams
+        largest = len(grams) * 100 // self._percent
+        for size_class in range(len(grams).bit_length(), largest.bit_length() + 1) if len(grams) else ():
+            most = (1 << size_class) - 1
+            apart = self._apart(len(grams), min(largest, most))
+            if apart:  # else only equal sets are similar
+                count = self._count(most)
                 starts = (np.arange(count, dtype=np.float64) * (2.0**64 / count)).astype(np.uint64)
                 cuts = np.append(np.searchsorted(grams, starts), len(grams))
-                keys = mix((running[cuts[1:]] ^ running[cuts[:-1]]) + mix(starts + np.uint64(level)))
-                full = cuts[1:] > cuts[:-1]
-                found.append(keys[full] if count - full.sum() <= spare else keys)
+                keys = mix((running[cuts[1:]] ^ running[cuts[:-1]]) + mix(starts + np.uint64(size_class)))
+                few = np.uint64(255) - np.minimum(np.diff(cuts), 255).astype(np.uint64)
+                found.append(np.partition(few << np.uint64(56) | keys >> np.uint64(8), apart)[: apart + 1])
         return np.concatenate(found)
 
 
