@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -22,7 +24,7 @@ def test_equals_library_on_random_texts(model):
     rng = random.Random(5)
     texts = ["".join(rng.choices(PARTS, k=rng.randint(0, 40))) for _ in range(5000)]
     library, (pieces, encoder) = SentencePieceProcessor(model_file=model), load_encoder(model)
-    ids, bounds = encoder.encode(texts)
+    ids, bounds = encoder.encode(pa.array([t.replace("▁", " ") for t in texts]))
     expected = library.encode(texts, num_threads=1)
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
     assert pieces.decode(ids, bounds).to_pylist() == library.decode(expected)
@@ -38,5 +40,18 @@ def test_documents_equal_library(documents, model):
         assert row.decoded == library.decode(list(row.ids))
 
 
+def test_long_text_without_spaces(model):
+    """Joined pieces of the vocabulary, made up for the test; quick because words fall into parts."""
+    library, (_, encoder) = SentencePieceProcessor(model_file=model), load_encoder(model)
+    rng = random.Random(1)
+    text = ""
+    while len(text) < 160_000:
+        text += library.id_to_piece(rng.randrange(300, library.get_piece_size())).replace("▁", "")
+    start = time.process_time()
+    ids, _ = encoder.encode(pa.array([text]))
+    assert time.process_time() - start < 10
+    assert ids.tolist() == library.encode(text)
+
+
 def test_empty_table(spark, model):
     assert encode_pieces(spark.createDataFrame([], "doc_id long, text string"), model).count() == 0

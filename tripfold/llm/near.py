@@ -30,9 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.llm.words import bounded, mix, word_hashes
+from tripfold.llm.words import BATCH_ROWS, bounded, mix, word_hashes
 from tripfold.operators.components import connected_components
-from tripfold.session import broadcast_if_small, materialize
+from tripfold.session import broadcast_if_small, materialize, rows_at_once
 
 #: Buckets of so many documents at most are compared pair by pair at once.
 FEW = 12
@@ -201,6 +201,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     n-gram. Letters A to Z count in lower case. Rows without doc_id are left out
     of the join and get null; rows that share a doc_id should share their text.
     """
+    with rows_at_once(docs.sparkSession, BATCH_ROWS):
+        return _near_duplicates(docs, n, percent)
+
+
+def _near_duplicates(docs: DataFrame, n: int, percent: int) -> DataFrame:
     sketches = materialize(_sketch_table(docs, n, percent), "sketches")
     prints = ["grams", "print1", "print2"]
     same = sketches.where("grams > 0 AND doc_id IS NOT NULL").groupBy(*prints).agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where("size > 1").drop("size")

@@ -1,20 +1,23 @@
 """SentencePiece encoding and decoding with vectorised merge rounds.
 
 A text is cut before every word. The different words of a batch lie in one flat
-array of symbols, first their characters. In each round every word finds the
-best-scored pair of neighbours that forms a piece (a segmented minimum) and
-merges its occurrences from the left; words without such a pair are done and
-leave the array. The result equals the sentencepiece library's for BPE models
+array of symbols, first their characters. Words are cut once more between two
+characters that stand side by side in no piece, so that long texts without spaces
+fall into short parts. In each round every part finds the best-scored pair of
+neighbours that forms a piece (a segmented minimum) and merges its occurrences from
+the left; parts without such a pair are done and leave the array. The result equals the sentencepiece library's for BPE models
 that have byte fallback and an identity normaliser: merging stops early in a
-word when a merge creates a pair that scores as well as those still waiting.
+part when a merge creates a pair that scores as well as those still waiting.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tripfold.llm.ragged import bounds_of, positions
@@ -27,21 +30,10 @@ BLOCK = 8000  # words whose symbols are merged together: their arrays fit a proc
 _loaded: dict = {}
 
 
-def cut_words(text: str) -> list[str]:
-    """Words with the spaces before them but one; the model puts a space before the text."""
-    if not text:
-        return []
-    parts = text.replace(SPACE, " ").split(" ")
-    if "" not in parts:
-        return parts
-    chunks, spaces = [], 0
-    for part in parts:
-        if part:
-            chunks.append(" " * spaces + part)
-            spaces = 0
-        else:
-            spaces += 1
-    return [*chunks, " " * (spaces - 1)] if spaces else chunks
+def mark_runs(data: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Marks the first space of every run, after which a word or the text's end follows."""
+    space = data == 0x20
+    return space & ~np.concatenate([[True], space[:-1]])[: len(space)]
 
 
 class PieceModel:
@@ -67,6 +59,7 @@ class PieceModel:
                 sides = [int(self._char[ord(x)]) if len(x) == 1 else ids.get(x, -1) for x in (name[:cut], name[cut:])]
                 if min(sides) >= 0:
                     pairs[sides[0] << 22 | sides[1]] = i
+        self._joined = np.unique(np.array([ord(a) << 21 | ord(b) for name in ids for a, b in pairwise(name)], np.int64))
         self._spread(np.array(list(pairs), np.int64), np.array(list(pairs.values()), np.int64), ranks)
         shown = [bytes([self._bytes.tolist().index(i)]) if model.is_byte(i) else b"" if special[i] else n.replace(SPACE, " ").encode() for i, n in enumerate(names)]
         self._shown = np.frombuffer(b"".join(shown), np.uint8)
@@ -102,8 +95,12 @@ class PieceModel:
 
     def _encode_block(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         joined = "".join([" " + w for w in words]).replace(" ", SPACE)
-        symbols = self._char[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
-        owner = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        pair = characters[:-1].astype(np.int64) << 21 | characters[1:]
+        apart = self._joined[np.minimum(np.searchsorted(self._joined, pair), len(self._joined) - 1)] != pair
+        fresh = np.concatenate([[True], apart | (word[1:] != word[:-1])])[: len(word)]
+        symbols, owner, word = self._char[characters], np.cumsum(fresh) - 1, word[fresh]
         done = []
         rank, piece = self._neighbours(symbols, owner, np.arange(len(symbols)))
         while len(symbols):
@@ -127,7 +124,7 @@ class PieceModel:
             rank[again], piece[again] = self._neighbours(symbols, owner, again)
         owners, found = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*done) if done else ((), ())))
         order = np.argsort(owners, kind="stable")
-        return self._with_bytes(found[order], owners[order], len(words))
+        return self._with_bytes(found[order], word[owners[order]], len(words))
 
     def _neighbours(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         after = np.minimum(at + 1, len(symbols) - 1)
@@ -180,7 +177,7 @@ def load_encoder(path: str) -> tuple[PieceModel, ChunkEncoder]:
     """This worker's copy of the model, with the words that it has encoded."""
     if path not in _loaded:
         model = PieceModel(path)
-        _loaded[path] = model, ChunkEncoder(cut_words, model.encode_words)
+        _loaded[path] = model, ChunkEncoder(mark_runs, model.encode_words, bare=True)
     return _loaded[path]
 
 
@@ -195,7 +192,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, encoder = load_encoder(model_path)
         for batch in bounded(batches):
-            ids, bounds = encoder.encode(t or "" for t in batch.column("text").to_pylist())
+            ids, bounds = encoder.encode(pc.replace_substring(batch.column("text"), SPACE, " "))
             lists = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, model.decode(ids, bounds).cast(pa.string())], ["doc_id", "ids", "decoded"])
 

@@ -17,18 +17,21 @@ from itertools import compress as compress_list
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripfold.llm.ragged import bounds_of, positions
-from tripfold.llm.subwords import ChunkEncoder, chunk_text, cut_before_words
-from tripfold.llm.words import bounded
+from tripfold.llm.subwords import ChunkEncoder
+from tripfold.llm.words import BYTES, NOT_SPACE, bounded
 
 #: A pair is replaced where it occurs so often in its shard, at least.
 OFTEN = 8
 #: Passes over a shard end when one shortens it by less than this share.
 LEAST_GAIN = 0.03
 _HASHED = 1 << 18
+#: Bytes that begin a character other than white space. Some that begin both kinds are left out, so that a few words stay joined.
+_BEGINS_WORD = NOT_SPACE & (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _PLAIN = re.compile(r" ?\S+").fullmatch
 #: Chunks that the tokenizer gets at once, as lines of one text.
 _LINES = 500
@@ -114,12 +117,17 @@ def token_encoder(path: str) -> tuple[ChunkEncoder, int]:
     special = [t.content for t in model.get_added_tokens_decoder().values()]
     line_end = model.encode("\n", add_special_tokens=False).ids
 
-    def cut(text: str) -> list[str]:
-        return [" " + text] if any(s in text for s in special) else cut_before_words(text)
+    def cut(data: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
+        """Marks spaces before a character that isn't white space. Texts with special tokens stay whole."""
+        marks = np.append((data[:-1] == 0x20) & _BEGINS_WORD[data[1:]], False)[: len(data)]
+        marks[bounds[1:][np.diff(bounds) > 0] - 1] = False
+        for token in special:
+            for text in np.flatnonzero(pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)):
+                marks[bounds[text] : bounds[text + 1]] = False
+        return marks
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Chunks without inner white space are encoded as lines of longer texts: no id reaches over a line's end."""
-        texts = [chunk_text(c) for c in chunks]
         plain = np.fromiter((len(line_end) == 1 and _PLAIN(t) is not None for t in texts), bool, len(texts))
         lines, others = list(compress_list(texts, plain)), list(compress_list(texts, ~plain))
         joined = ["\n".join(lines[at : at + _LINES]) + "\n" for at in range(0, len(lines), _LINES)]
@@ -151,7 +159,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, base = token_encoder(vocabulary)
         for batch in bounded(batches):
-            ids, bounds = encoder.encode(t or "" for t in batch.column("text").to_pylist())
+            ids, bounds = encoder.encode(batch.column("text"))
             ids, counts = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             grammar = compress(ids, max(base, end_id + 1))
             doc = batch.column("doc_id").to_numpy()

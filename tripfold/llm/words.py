@@ -16,13 +16,16 @@ import pyarrow as pa
 
 SLICE = 1 << 20
 BATCH_BYTES = 4 << 20
+#: Texts that a Python worker gets at once.
+BATCH_ROWS = 1000
 
 BYTES = np.arange(256)
 NOT_SPACE = ~np.isin(BYTES, [0x20, *range(0x09, 0x0E)])
 LETTERS = (BYTES >= 0x80) | ((BYTES | 0x20) >= 0x61) & ((BYTES | 0x20) <= 0x7A)
 
 _BASE = 0x9E3779B97F4A7C15
-_codes = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_exact_codes = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_codes = _exact_codes.copy()
 _codes[0x41:0x5B] = _codes[0x61:0x7B]  # A-Z count as a-z
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -55,10 +58,24 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
 
 
-class Slice:
-    """A run of whole words: where they start and end, and hashes of any byte range."""
+class Hashes:
+    """Hashes of any byte ranges of ``data``."""
+
+    def __init__(self, data: np.ndarray, codes: np.ndarray = _exact_codes):
+        powers, self._inverse = _power_table(len(data))
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(codes[data] * powers[: len(data)], out=self._sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        scale = self._inverse[np.minimum(starts, len(self._inverse) - 1)]
+        return mix((self._sums[ends] - self._sums[starts]) * scale + (ends - starts).astype(np.uint64))
+
+
+class Slice(Hashes):
+    """A run of whole words: where they start and end, and hashes of any byte range, with A-Z as a-z."""
 
     def __init__(self, data: np.ndarray, breaks: np.ndarray, word: np.ndarray):
+        super().__init__(data, _codes)
         self.data = data
         size = len(data)
         fresh = np.zeros(size + 1, bool)
@@ -67,12 +84,6 @@ class Slice:
         after = np.concatenate([word[1:], [False]])
         self.starts = np.flatnonzero(word & (~before | fresh[:-1]))
         self.ends = np.flatnonzero(word & (~after | fresh[1:])) + 1
-        powers, self._inverse = _power_table(size)
-        self._sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_codes[data] * powers[:size], out=self._sums[1:])
-
-    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def slices(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray) -> Iterator[tuple[int, Slice]]:

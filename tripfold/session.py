@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,22 @@ def discard(df: DataFrame) -> None:
     path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While it lasts, tables are written with at most ``rows`` rows at once in a Python worker.
+
+    Spark's usual number is made for short rows. With whole texts or long lists it
+    takes much memory, in the worker and outside the executor's heap.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(min(rows, int(before or rows))))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     """Marks a written table for broadcast if its counted rows fit; else Spark shuffles it."""
     from pyspark.sql import functions as F
