@@ -42,6 +42,36 @@ def test_more_specific_rules_win(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def kept_labels(text, rules):
+    """Labels of the matches that stay, taken one by one in order of priority."""
+    words, kept = text.split(), []
+    for label, _, word, pattern in rules:
+        here = []
+        for start in range(len(words)):
+            found = re.match(pattern, " ".join(words[start:])) if words[start] == word else None
+            if found:
+                end = start + len(found[0].split())
+                if not any(a <= start and end <= b or start <= a and b <= end for a, b, _ in kept):
+                    here.append((start, end, label))
+        kept += here
+    return ",".join(sorted({label for *_, label in kept}))
+
+
+def test_only_kept_matches_suppress_others(spark):
+    rule = lambda words: (words.replace(" ", "-"), 0.5, words.split()[0], rf"^{words}(?= |$)")
+    chain = [rule(w) for w in ("bb cc", "aa bb cc dd ee", "dd ee")]
+    docs = spark.createDataFrame([(1, "aa bb cc dd ee")], "doc_id long, text string")
+    assert scan_licenses(docs, chain).first().labels == "bb-cc,dd-ee" == kept_labels("aa bb cc dd ee", chain)
+
+    rng = random.Random(8)
+    phrases = {" ".join(rng.choices(["aa", "bb", "cc"], k=rng.randint(1, 6))) for _ in range(40)}
+    rules = [rule(p) for p in rng.sample(sorted(phrases), len(phrases))]
+    texts = [" ".join(rng.choices(["aa", "bb", "cc", "word"], k=rng.randrange(1, 40))) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in scan_licenses(docs, rules).collect()}
+    assert found == {i: kept_labels(text, rules) for i, text in enumerate(texts)}
+
+
 def test_rules_are_well_formed():
     for label, strength, word, pattern in read_rules():
         assert label and 0 < strength <= 1 and re.fullmatch(r"[^\W_]+", word) and re.compile(pattern)

@@ -2,7 +2,8 @@
 
 ``license_rules.txt`` lists signatures in order of priority. Each begins with a
 plain word; only places with such a word are looked at, and only with the rules
-of that word. Of overlapping matches, one inside another, the earlier rule stays.
+of that word. Of two matches, one inside the other, that of the earlier rule stays,
+unless it was dropped for a third.
 """
 
 from __future__ import annotations
@@ -25,9 +26,9 @@ def read_rules() -> list[tuple[str, float, str, str]]:
     return [(label, float(strength), word, rf"^{word} (?:{rest})(?= |$)") for label, strength, word, rest in rules]
 
 
-def _rule_table() -> Column:
+def _rule_table(rules: list[tuple[str, float, str, str]]) -> Column:
     names = ("label", "strength", "word", "pattern")
-    return F.array(*[F.struct(F.lit(i).alias("place"), *[F.lit(x).alias(n) for n, x in zip(names, rule)]) for i, rule in enumerate(read_rules())])
+    return F.array(*[F.struct(F.lit(i).alias("place"), *[F.lit(x).alias(n) for n, x in zip(names, rule)]) for i, rule in enumerate(rules)])
 
 
 def _starts(words: Column, first: set[str]) -> Column:
@@ -37,34 +38,51 @@ def _starts(words: Column, first: set[str]) -> Column:
 
 
 def _matches(starts: Column, rules: Column) -> Column:
-    """For each start the first rule that matches there, and the word after its match."""
+    """For each start with a match, all matches there, each with the word after it."""
 
     def match(s: Column) -> Column:
-        rule = F.get(F.filter(rules, lambda r: (r["word"] == s["word"]) & F.regexp_like(s["ahead"], r["pattern"])), F.lit(0))
-        return F.struct(s["start"].alias("start"), s["ahead"].alias("ahead"), rule.alias("rule"))
+        def sized(r: Column) -> Column:
+            spaces = F.regexp_count(F.regexp_substr(s["ahead"], r["pattern"]), F.lit(" "))
+            return F.struct(r["place"].alias("place"), s["start"].alias("start"), (s["start"] + spaces + 1).alias("end"), r["label"].alias("label"), r["strength"].alias("strength"))
 
-    def sized(m: Column) -> Column:
-        spaces = F.regexp_count(F.regexp_substr(m["ahead"], m["rule"]["pattern"]), F.lit(" "))
-        return F.struct(m["start"].alias("start"), (m["start"] + spaces + 1).alias("end"), m["rule"]["place"].alias("place"), m["rule"]["label"].alias("label"), m["rule"]["strength"].alias("strength"))
+        return F.transform(F.filter(rules, lambda r: (r["word"] == s["word"]) & F.regexp_like(s["ahead"], r["pattern"])), sized)
 
-    return F.transform(F.filter(F.transform(starts, match), lambda m: m["rule"].isNotNull()), sized)
+    return F.filter(F.transform(starts, match), lambda found: F.size(found) > 0)
 
 
-def _unsuppressed(matches: Column) -> Column:
-    """Matches that lie neither inside nor around one of an earlier rule.
+def _breaks(matches: Column) -> Column:
+    """Places in ``matches`` that no earlier match reaches. Matches on both sides of one can't overlap.
 
-    Starts differ, so such a one is at most ``LONGEST`` matches away.
+    Starts differ, so a match that reaches here is at most ``LONGEST`` places away.
     """
 
-    def beaten(m: Column, i: Column) -> Column:
-        near = F.slice(matches, F.greatest(i + 1 - LONGEST, F.lit(1)), F.lit(2 * LONGEST))
-        inside = lambda a, b: (a["start"] >= b["start"]) & (a["end"] <= b["end"])
-        return F.exists(near, lambda x: (x["place"] < m["place"]) & (inside(m, x) | inside(x, m)))
+    def free(here: Column, i: Column) -> Column:
+        before = F.slice(matches, F.greatest(i + 1 - LONGEST, F.lit(1)), F.least(i, F.lit(LONGEST)))
+        return ~F.exists(before, lambda m: F.array_max(m["end"]) > F.get(here, F.lit(0))["start"])
 
-    return F.filter(matches, lambda m, i: ~beaten(m, i))
+    return F.array_compact(F.transform(matches, lambda here, i: F.when(free(here, i), i)))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def _unsuppressed(matches: Column, breaks: Column) -> Column:
+    """Matches that lie neither inside nor around a kept one of an earlier rule.
+
+    Between two breaks, matches are taken in order of priority, so that a match
+    which was itself suppressed suppresses no other.
+    """
+    inside = lambda a, b: (a["start"] >= b["start"]) & (a["end"] <= b["end"])
+
+    def take(kept: Column, m: Column) -> Column:
+        beaten = F.exists(kept, lambda k: (k["place"] < m["place"]) & (inside(m, k) | inside(k, m)))
+        return F.when(beaten, kept).otherwise(F.concat(kept, F.array(m)))
+
+    def resolve(at: Column, i: Column) -> Column:
+        run = F.flatten(F.slice(matches, at + 1, F.coalesce(F.get(breaks, i + 1), F.size(matches)) - at))
+        return F.aggregate(F.sort_array(run), F.slice(run, 1, 0), take)
+
+    return F.flatten(F.transform(breaks, resolve))
+
+
+def scan_licenses(docs: DataFrame, rules: list[tuple[str, float, str, str]] | None = None) -> DataFrame:
     """Per row of ``docs``: doc_id, its words and the license signatures in its text.
 
     n_words counts all words; n_base, first_word and last_word tell how often and
@@ -72,15 +90,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     is none); base_labels and labels are sorted, distinct and joined by commas;
     score is the strength of the clearest signature. A null text counts as empty
     and has no labels and score 0. Columns other than doc_id and text are not read.
+    ``rules`` are those of ``read_rules`` unless given; they come in order of priority.
     """
-    rules = read_rules()
+    rules = rules or read_rules()
     words = F.array_remove(F.split(F.lower(F.coalesce("text", F.lit(""))), BETWEEN_WORDS), "")
     found = docs.select("doc_id", words.alias("words"))
     found = found.select("doc_id", F.size("words").cast("long").alias("n_words"), _starts(F.col("words"), {r[2] for r in rules} | {p.split()[0] for p in BASE}).alias("starts"))
     phrases = F.array(*[F.struct(F.lit(p + " ").alias("phrase"), F.lit(label).alias("label")) for p, label in BASE.items()])
     base = F.flatten(F.transform("starts", lambda s: F.transform(F.filter(phrases, lambda p: F.startswith(F.concat(s["ahead"], F.lit(" ")), p["phrase"])), lambda p: F.struct(s["start"].alias("start"), p["label"].alias("label")))))
-    found = found.select("doc_id", "n_words", base.alias("base"), _matches(F.col("starts"), _rule_table()).alias("matches"))
-    found = found.select("doc_id", "n_words", "base", _unsuppressed(F.col("matches")).alias("kept"))
+    found = found.select("doc_id", "n_words", base.alias("base"), _matches(F.col("starts"), _rule_table(rules)).alias("matches"))
+    found = found.withColumn("breaks", _breaks(F.col("matches")))
+    found = found.select("doc_id", "n_words", "base", _unsuppressed(F.col("matches"), F.col("breaks")).alias("kept"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
