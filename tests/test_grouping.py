@@ -128,6 +128,22 @@ def test_pair_count_of_a_dense_day_is_exact(spark, monkeypatch):
     assert [(r.lines, r.pairs) for r in grouping.approx_similar_pair_count(spark, "").collect()] == [(len(lines), expected)]
 
 
+def test_listed_pairs_match_a_comparison_of_all_lines(spark, monkeypatch):
+    rnd = random.Random(11)
+    near = lambda lat, lon: (lat + rnd.uniform(-0.15, 0.15), (lon + rnd.uniform(-0.15, 0.15) + 180) % 360 - 180)
+    hubs = [(50.0, 14.0), (-17.8, 179.97), (89.9, 20.0)]
+    rows = [(i, f"2026-03-0{rnd.randint(1, 2)} 08:00:00", near(*h), near(*h)) for i in range(240) for h in [rnd.choice(hubs)]]
+    rows.append((240, None, rows[0][2], rows[0][3]))
+    geo = _typed_rows(spark, rows)
+    monkeypatch.setattr(grouping, "typed_geometry", lambda *_: geo)
+    expected = {
+        (a[0], b[0]) for a in rows for b in rows
+        if a[0] < b[0] and a[1] == b[1] and _near(a[2], b[2]) and _near(a[3], b[3])
+    }
+    listed = [(r.first_line_id, r.second_line_id) for r in grouping.similar_trip_pairs(spark, "").collect()]
+    assert len(expected) > 100 and sorted(listed) == sorted(expected)
+
+
 def test_pair_count_equals_listed_pairs(spark, odd_dir):
     listed = sim.similar_pairs(grouping.typed_geometry(spark, odd_dir)).groupBy("day").count().collect()
     counted = grouping.approx_similar_pair_count(spark, odd_dir).where("pairs > 0").collect()
