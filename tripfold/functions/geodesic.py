@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 from pyspark.sql import Column
@@ -70,13 +71,45 @@ def arc_from_chord_km(chord_sq_km2: Column) -> Column:
     return r2 * F.asin(F.least(F.lit(1.0), F.sqrt(chord_sq_km2) / r2))
 
 
-def vincenty_km_np(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-12):
+def _nearly_antipodal_km(u1, u2, apart):
+    """Shortest path (km) by search for its azimuth at one end, for any two points.
+
+    Takes reduced latitudes and the longitude difference in radians. Seen from the
+    end farther from the equator, the path reaches the other latitude at a longitude
+    that grows with the azimuth, so halving the range of azimuths finds the path.
+    Longitude and length are integrals along it, summed at Gauss-Legendre nodes.
+    """
+    swap = np.abs(u1) < np.abs(u2)
+    u1, u2 = np.where(swap, u2, u1), np.where(swap, u1, u2)
+    u1, u2, apart = -np.abs(u1), np.where(u1 > 0, -u2, u2), np.abs(apart)
+    nodes, weights = np.polynomial.legendre.leggauss(24)
+
+    def path(azimuth):
+        east, north = np.sin(azimuth) * np.cos(u1), np.cos(azimuth) * np.cos(u1)
+        north_there = np.sqrt(np.maximum(north**2 + np.cos(u2) ** 2 - np.cos(u1) ** 2, 0))
+        start, end = np.arctan2(np.sin(u1), north), np.arctan2(np.sin(u2), north_there)
+        turned = [np.arctan2(east * np.sin(s), np.cos(s)) for s in (start, end)]
+        half = (end - start) / 2
+        at = (start + end)[:, None] / 2 + half[:, None] * nodes
+        stretch = np.sqrt(1 + (WGS84_E2 / (1 - WGS84_E2) * (1 - east**2))[:, None] * np.sin(at) ** 2)
+        lag = WGS84_F * east * half * ((2 - WGS84_F) / (1 + (1 - WGS84_F) * stretch) @ weights)
+        return turned[1] - turned[0] - lag, WGS84_B_KM * half * (stretch @ weights)
+
+    low, high = np.zeros(len(u1)), np.full(len(u1), np.pi)
+    for _ in range(60):
+        middle = (low + high) / 2
+        short = path(middle)[0] < apart
+        low, high = np.where(short, middle, low), np.where(short, high, middle)
+    return path(high)[1]
+
+
+def vincenty_km_np(lat1, lon1, lat2, lon2, max_iter: int = 30, tol: float = 1e-12):
     """Vincenty's inverse formula on NumPy arrays (degrees in, km out).
 
     Longitude difference is taken the short way across ±180; identical points
-    give 0. Iterates until every element converges (or ``max_iter``).
+    give 0. The formula doesn't converge for nearly antipodal points; those still
+    open after ``max_iter`` steps are solved by their azimuth.
     """
-    import numpy as np
 
     f, a, b = WGS84_F, WGS84_A_KM, WGS84_B_KM
     lat1, lon1, lat2, lon2 = (np.radians(np.asarray(v, dtype="float64")) for v in (lat1, lon1, lat2, lon2))
@@ -121,7 +154,11 @@ def vincenty_km_np(lat1, lon1, lat2, lon2, max_iter: int = 200, tol: float = 1e-
                 - big_b / 6 * cos_2sm * (-3 + 4 * sin_s * sin_s) * (-3 + 4 * cos_2sm * cos_2sm)
             )
         )
-        return b * big_a * (sigma - d_sigma)
+        km = np.array(b * big_a * (sigma - d_sigma))
+        active |= np.abs(lam) > np.pi
+        if active.any():
+            km[active] = _nearly_antipodal_km(*(np.asarray(v)[active] for v in (u1, u2, big_l)))
+        return km
 
 
 @F.pandas_udf(DoubleType())
@@ -134,6 +171,6 @@ def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
     Runs as an Arrow-batched vectorized kernel (the iteration count varies by
     row, which native expressions cannot express without a fixed unroll).
-    Accurate to well under a millimetre except for nearly antipodal points.
+    Accurate to well under a metre for any two points.
     """
     return _geodesic_udf(lat1, lon1, lat2, lon2)
