@@ -263,32 +263,41 @@ CONSTRAINTS = [
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per declared rule with its number of violating rows (zeros included)."""
-    parts = []
-    for rule, table, column, parent, parent_key in CONSTRAINTS:
-        df = tables[table]
-        c = F.col(column)
-        if rule in ("pk_null", "not_null"):
-            n = df.select(F.count_if(c.isNull()).alias("violations"))
-        elif rule == "pk_duplicate":
-            n = df.where(c.isNotNull()).select(
-                (F.count(F.lit(1)) - F.count_distinct(c)).alias("violations")
-            )
-        else:
-            keys = tables[parent].select(F.col(parent_key).alias(column)).distinct()
-            n = (
-                df.where(c.isNotNull())
-                .select(column)
-                .join(keys, column, "left_anti")
-                .select(F.count(F.lit(1)).alias("violations"))
-            )
-        parts.append(
-            n.select(
-                F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
-                F.lit(column).alias("column_name"), F.col("violations").cast("long").alias("violations"),
-            )
+    """One row per declared rule with its number of violating rows (zeros included).
+
+    Each table is read once. Keys and the references to them meet in one
+    aggregate by value, which counts how often each column holds the value; all
+    rules follow from these counts. Frequent references are counted before the
+    shuffle, so none makes a task large.
+    """
+    names = {(table, column): f"{table}.{column}" for _, table, column, _, _ in CONSTRAINTS}
+    referred = {(table, column): names[parent, key] for _, table, column, parent, key in CONSTRAINTS if parent}
+    held = None
+    for table in dict.fromkeys(table for table, _ in names):
+        values = [
+            F.struct(F.lit(referred.get(at, name)).alias("key"), F.lit(name).alias("held_by"), F.col(at[1]).cast("long").alias("value"))
+            for at, name in names.items() if at[0] == table
+        ]
+        rows = tables[table].select(F.inline(F.array(*values)))
+        held = rows if held is None else held.unionByName(rows)
+    counts = held.groupBy("key", "value").agg(*[F.count_if(F.col("held_by") == name).alias(name) for name in names.values()])
+
+    def violations(rule: str, at: tuple[str, str]) -> Column:
+        own, missing = F.col(f"`{names[at]}`"), F.col("value").isNull()
+        if rule == "pk_duplicate":
+            return F.when(~missing & (own > 0), own - 1)
+        if rule == "foreign_key":
+            return F.when(~missing & (F.col(f"`{referred[at]}`") == 0), own)
+        return F.when(missing, own)
+
+    totals = counts.agg(*[
+        F.coalesce(F.sum(violations(rule, (table, column))), F.lit(0)).cast("long").alias(f"rule_{i}")
+        for i, (rule, table, column, _, _) in enumerate(CONSTRAINTS)
+    ])
+    return totals.select(F.inline(F.array(*[
+        F.struct(
+            F.lit(rule).alias("rule"), F.lit(table).alias("table_name"),
+            F.lit(column).alias("column_name"), F.col(f"rule_{i}").alias("violations"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for i, (rule, table, column, _, _) in enumerate(CONSTRAINTS)
+    ])))
