@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tripfold.functions.times import parse_trip_time
+from tripfold.operators.restatement import weekly_corrections
 from tripfold.operators.validate import classify_lines, valid_trips
 from tripfold.plans.feed import VALID_TRIPS_SQL
 from tripfold.session import materialize
@@ -46,6 +47,14 @@ def reconcile_feed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def restate_weekly_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every correction that the weekly loads make to the stored averages when late lines arrive.
+
+    :func:`tripfold.operators.restatement.averages_after` turns them into the table itself.
+    """
+    return weekly_corrections(valid_trips(read_feed(spark, folder)), read_feed_files(spark, folder))
+
+
 def datasource_quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per provider: its lines, those with each of four faults, and the share without any.
 
