@@ -148,3 +148,28 @@ def test_pair_count_equals_listed_pairs(spark, odd_dir):
     listed = sim.similar_pairs(grouping.typed_geometry(spark, odd_dir)).groupBy("day").count().collect()
     counted = grouping.approx_similar_pair_count(spark, odd_dir).where("pairs > 0").collect()
     assert {(r.trip_day - dt.date(1970, 1, 1)).days: r.pairs for r in counted} == {r.day: r["count"] for r in listed}
+
+
+def _crowd(rnd, lines):
+    """Made-up trips: half start at one small hub, the others anywhere in a wide area; all on one day."""
+    for i in range(1, lines + 1):
+        spread = 0.02 if i % 2 else 1.2
+        yield i, "2026-03-01 08:00:00", (50 + rnd.uniform(0, spread), 14 + rnd.uniform(0, spread)), (50 + rnd.uniform(0, 0.3), 14 + rnd.uniform(0, 0.3))
+
+
+def test_a_crowded_day_is_split_into_blocks_with_the_same_leaders(spark):
+    rows = list(_crowd(random.Random(8), 3000))
+    expect = brute_leaders([(i, _day(t), o, d) for i, t, o, d in rows])
+    geo = _typed_rows(spark, rows).cache()
+    placed = sim._in_blocks(geo.select("trip_line_id", "day", *sim.ECEF, *sim.CELLS), 10.0, 200, 0)
+    per_task = [r["count"] for r in placed.where("taken").groupBy("day", "block").count().collect()]
+    assert len(per_task) > 1 and max(per_task) <= 210 and placed.count() == len(rows)
+    got = sim.assign_leaders(geo, chunk_lines=200).collect()
+    assert {r.trip_line_id: r.leader_line_id for r in got} == expect
+
+
+def test_pairs_of_a_crowded_cube_are_listed_once(spark, monkeypatch):
+    geo = _typed_rows(spark, list(_crowd(random.Random(9), 600))).cache()
+    whole = sorted(map(tuple, sim.similar_pairs(geo).collect()))
+    monkeypatch.setattr(sim, "CUBE_LINES", 50)
+    assert sorted(map(tuple, sim.similar_pairs(geo).collect())) == whole and len(whole) > 10_000

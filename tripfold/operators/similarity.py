@@ -16,41 +16,47 @@ First-come grouping. In ``trip_line_id`` order a trip joins the earliest
 leader similar to it, or else becomes a leader; absorbed trips absorb nothing.
 The leader set is determined round by round:
 
-1. For every day, take the earliest unsettled trips, up to a bounded chunk,
-   and run the sequential rule over that chunk in one Pandas task per day.
-   Unsettled trips are not similar to any earlier leader, so the chunk's
-   leaders are exact.
-2. Settle every later trip that is similar to one of the new leaders (it can
-   never lead), with one anti-join against the leaders' neighbour cubes.
-3. Repeat on what is left until every day is settled.
-
-Each task holds at most one chunk, a dense day is split across rounds, and
-the result does not depend on partitioning. A final join gives every trip its
-earliest similar leader.
+1. Unsettled trips are dealt to blocks of space: a whole day if it has few of
+   them, else large blocks, and small ones where these are still crowded. Of a
+   small block that is crowded too, only the earliest trips take part.
+2. Each block is one task (:mod:`first_come`). A trip next to its block's border
+   may have earlier neighbours beyond it, so it stays open unless a leader
+   inside takes it. Borders lie elsewhere in every round.
+3. Every trip that is similar to an earlier new leader is settled, with one
+   anti-join against the leaders' neighbour cubes. What is left goes to step 1.
+
+No task holds more than a bounded number of trips, however crowded a day or a
+place is. Leaders keep their distance from each other, so a cube holds few of
+them and the earliest trips of a crowded place settle nearly all others there.
+The result does not depend on blocks or partitioning. A final join gives every
+trip its earliest similar leader.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import product
+import random
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tripfold.functions.geodesic import arc_from_chord_km, chord_limit_sq, chord_sq, ecef_km
 from tripfold.functions.times import epoch_day_nearest, round_to_day
-from tripfold.session import materialize
+from tripfold.operators.first_come import LEADER, settle
+from tripfold.session import broadcast_if_small, materialize
 
 DEFAULT_RADIUS_KM = 10.0
 # Cube side as a multiple of the radius.
 CELL_FACTOR = 4.0
-# Trips per day and round handed to one sequential task.
-DEFAULT_CHUNK_LINES = 250_000
+# Trips that one task compares with each other in a round of grouping.
+DEFAULT_CHUNK_LINES = 20_000
+# Side of a small block in radii, and how many small blocks a large one has along an axis.
+BLOCK_RADII, NESTED = 8, 8
+# Lines of one side of a cube that one task compares when pairs are listed.
+CUBE_LINES = 20_000
 # Largest exploded leader table sent to every executor; larger ones shuffle.
 BROADCAST_LEADER_ROWS = 4_000_000
-# Fractions of a day's unsettled trips that can bound one round's chunk.
+# Shares of a crowded block's trips that can take part in a round.
 CUT_FRACTIONS = [2.0 ** -k for k in range(0, 40)]
 
 ECEF = ("ox", "oy", "oz", "dx", "dy", "dz")
@@ -106,15 +112,21 @@ def similar_pairs(geo: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) -> DataF
     """Every similar pair ``first_line_id < second_line_id`` with both end distances.
 
     ``geo`` comes from :func:`with_geometry`. Rows with a null day never pair.
-    The output is as large as the number of similar pairs, by definition.
+    The output is as large as the number of similar pairs, by definition. A crowded
+    cube's own lines are dealt to several tasks, each of which gets all lines near it.
     """
-    cols = ["trip_line_id", "day", *ECEF, *CELLS]
-    base = geo.where(F.col("day").isNotNull()).select(*cols)
-    a = base.alias("a")
-    b = neighbour_cells(base, radius_km).alias("b")
+    cube = ["day", *CELLS]
+    base = geo.where(F.col("day").isNotNull()).select("trip_line_id", *ECEF, *cube)
+    crowded = base.groupBy(*cube).agg(F.ceil(F.count(F.lit(1)) / CUBE_LINES).cast("int").alias("parts")).where("parts > 1")
+    crowded = broadcast_if_small(materialize(crowded, "crowded-cubes"), 128)
+    parts = F.coalesce("parts", F.lit(1))
+    a = base.join(crowded, cube, "left").withColumn("part", F.pmod(F.xxhash64("trip_line_id"), parts).cast("int")).alias("a")
+    b = neighbour_cells(base, radius_km).join(crowded, cube, "left")
+    b = b.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).alias("b")
     joined = a.join(
         b,
         _cell_join("a", "b")
+        & (F.col("a.part") == F.col("b.part"))
         & (F.col("a.trip_line_id") < F.col("b.trip_line_id"))
         & similar("a", "b", radius_km),
     )
@@ -164,48 +176,59 @@ def count_similar_pairs(geo: DataFrame, radius_km: float = DEFAULT_RADIUS_KM) ->
     return inside.union(whole).union(edge).groupBy("day").agg(F.sum("pairs").alias("pairs"))
 
 
-LEADER_SCHEMA = StructType(
-    [StructField("trip_line_id", LongType()), StructField("day", IntegerType())]
-)
-
+def _block_leaders(radius_km: float):
+    """The leaders that one block's lines determine among themselves."""
 
-def _chunk_leaders(radius_km: float):
-    """Sequential first-come rule over one day's chunk (a Pandas group)."""
-    side = CELL_FACTOR * radius_km
-    lim = chord_limit_sq(radius_km)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("trip_line_id", kind="mergesort")
-        ids = pdf["trip_line_id"].tolist()
-        pts = list(zip(*[pdf[e].tolist() for e in ECEF]))
-        own = list(zip(*[pdf[c].tolist() for c in CELLS]))
-        index: dict[tuple, list[tuple]] = {}
-        leaders: list[int] = []
-        for i, p in enumerate(pts):
-            found = False
-            for q in index.get(own[i], ()):
-                a0, a1, a2 = p[0] - q[0], p[1] - q[1], p[2] - q[2]
-                if a0 * a0 + a1 * a1 + a2 * a2 < lim:
-                    b0, b1, b2 = p[3] - q[3], p[4] - q[4], p[5] - q[5]
-                    if b0 * b0 + b1 * b1 + b2 * b2 < lim:
-                        found = True
-                        break
-            if found:
-                continue
-            leaders.append(ids[i])
-            spans = [
-                range(math.floor((v - radius_km) / side), math.floor((v + radius_km) / side) + 1)
-                for v in p
-            ]
-            for key in product(*spans):
-                index.setdefault(key, []).append(p)
-        day = int(pdf["day"].iloc[0]) if len(pdf) else 0
-        return pd.DataFrame({"trip_line_id": pd.Series(leaders, dtype="int64"),
-                             "day": pd.Series([day] * len(leaders), dtype="int32")})
+    def run(lines: pd.DataFrame) -> pd.DataFrame:
+        lines = lines.sort_values("trip_line_id")
+        states = settle(lines[list(ECEF)].to_numpy(), lines["inner"].to_numpy(), radius_km)
+        return lines.loc[states == LEADER, ["trip_line_id", "day", *ECEF]]
 
     return run
 
 
+def _in_blocks(lines: DataFrame, radius_km: float, most: int, turn: int) -> DataFrame:
+    """Adds to unsettled lines: ``block``, ``inner``, ``whole_day`` and ``taken``.
+
+    ``inner`` lines have all lines within the radius in their own block. Lines that
+    aren't ``taken`` wait, as ``most`` earlier ones of their block come first.
+    """
+    places = random.Random(turn)
+    side = BLOCK_RADII * radius_km
+    at = {c: (F.col(e) + F.lit(places.uniform(0, side * NESTED))) / F.lit(side) for e, c in zip(ECEF, CELLS)}
+    lines = lines.withColumn("small", F.struct("day", *[F.floor(v).alias(c) for c, v in at.items()]))
+
+    large = F.xxhash64(*[F.floor(F.col(f"small.{c}") / NESTED) for c in CELLS]).alias("large")
+    sizes = materialize(lines.groupBy("small").agg(F.count(F.lit(1)).alias("n")).select("small", "small.day", large, "n"), "blocks")
+    of_large = sizes.groupBy("day", "large").agg(F.sum("n").alias("of_large"))
+    of_day = sizes.groupBy("day").agg(F.sum("n").alias("of_day"))
+    level = F.when(F.col("of_day") <= most, 0).when(F.col("of_large") <= most, 1).otherwise(2)
+    blocks = sizes.join(of_large, ["day", "large"]).join(of_day, "day").select("small", "large", "n", level.alias("level"))
+
+    crowded = blocks.where((F.col("level") == 2) & (F.col("n") > most)).select("small", "n")
+    crowded = broadcast_if_small(materialize(crowded, "crowded-blocks"), 128)
+    # The largest share 2^-k of the lines that is at most ``most`` of them.
+    k = F.least(F.lit(len(CUT_FRACTIONS) - 1), F.ceil(F.log2(F.col("n") / F.lit(float(most)))).cast("int"))
+    cuts = lines.join(crowded, "small").groupBy("small", "n").agg(F.percentile_approx("trip_line_id", CUT_FRACTIONS, 20_000).alias("ids"))
+    blocks = materialize(blocks.join(cuts.select("small", F.element_at("ids", k + 1).alias("last")), "small", "left").drop("n"), "blocks")
+
+    def inside(width: int) -> Column:
+        edge = 1 / BLOCK_RADII + 1e-6
+        found = F.lit(True)
+        for v in at.values():
+            found &= (v - F.floor(v / width) * width).between(edge, width - edge)
+        return found
+
+    placed = lines.join(broadcast_if_small(blocks, 128), "small")
+    return placed.select(
+        *[c for c in lines.columns if c != "small"],
+        F.when(F.col("level") == 0, F.lit(0)).when(F.col("level") == 1, F.col("large")).otherwise(F.xxhash64("small")).alias("block"),
+        F.when(F.col("level") == 0, F.lit(True)).when(F.col("level") == 1, inside(NESTED)).otherwise(inside(1)).alias("inner"),
+        (F.col("level") == 0).alias("whole_day"),
+        F.coalesce(F.col("trip_line_id") <= F.col("last"), F.lit(True)).alias("taken"),
+    )
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a table written to the shared checkpoint folder."""
     return materialize(df, "leaders")
@@ -218,61 +241,28 @@ def leader_set(
 ) -> tuple[DataFrame, int]:
     """Leaders among rows with a non-null day, and the number of rounds used.
 
-    Returns ``(trip_line_id, day, ox..dz)`` for every leader.
+    Returns ``(trip_line_id, day, ox..dz)`` for every leader. ``chunk_lines`` bounds
+    the lines that one task compares.
     """
     cols = ["trip_line_id", "day", *ECEF, *CELLS]
-    remaining = _materialize(geo.where(F.col("day").isNotNull()).select(*cols))
-    rounds: list[DataFrame] = []
-    n_rounds = 0
-    while True:
-        per_day = remaining.groupBy("day").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max("trip_line_id").alias("last_id"),
-            F.percentile_approx("trip_line_id", CUT_FRACTIONS, 20_000).alias("qs"),
-        )
-        # Largest grid fraction 2^-k with 2^-k * n <= chunk_lines.
-        k = F.least(
-            F.lit(len(CUT_FRACTIONS) - 1),
-            F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / F.lit(float(chunk_lines)))).cast("int")),
-        )
-        cuts = _materialize(
-            per_day.select(
-                "day",
-                F.when(F.col("n") <= chunk_lines, F.col("last_id"))
-                .otherwise(F.element_at("qs", k + 1))
-                .alias("cut"),
-            )
-        )
-        staged = remaining.join(cuts, "day")
-        chunk = staged.where(F.col("trip_line_id") <= F.col("cut")).drop("cut")
-        if chunk.isEmpty():
-            break
-        n_rounds += 1
-        ids = _materialize(
-            chunk.groupBy("day").applyInPandas(_chunk_leaders(radius_km), LEADER_SCHEMA)
-        )
-        new = _materialize(chunk.join(ids, ["trip_line_id", "day"], "left_semi"))
-        rounds.append(new)
-        rest = staged.where(F.col("trip_line_id") > F.col("cut")).drop("cut")
-        near = neighbour_cells(new, radius_km)
-        near = _maybe_broadcast(near, new.count())
-        rest = rest.alias("r").join(
+    remaining = geo.where(F.col("day").isNotNull()).select(*cols)
+    leaders, turns = remaining.where(F.lit(False)).select("trip_line_id", "day", *ECEF), 0
+    while not remaining.isEmpty():
+        placed = _materialize(_in_blocks(remaining, radius_km, chunk_lines, turns))
+        turns += 1
+        taken = placed.where("taken").select("trip_line_id", "day", *ECEF, "block", "inner")
+        new = _materialize(taken.groupBy("day", "block").applyInPandas(_block_leaders(radius_km), leaders.schema))
+        leaders = leaders.unionByName(new)
+        near = _maybe_broadcast(neighbour_cells(new, radius_km), new.count())
+        rest = placed.where("NOT whole_day").select(*cols).alias("r").join(
             near.alias("l"),
             _cell_join("r", "l")
-            & (F.col("l.trip_line_id") < F.col("r.trip_line_id"))
+            & (F.col("l.trip_line_id") <= F.col("r.trip_line_id"))
             & similar("r", "l", radius_km),
             "left_anti",
         )
         remaining = _materialize(rest)
-        if remaining.isEmpty():
-            break
-    if not rounds:
-        empty = geo.where(F.lit(False)).select(*cols)
-        return empty, 0
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return out, n_rounds
+    return leaders, turns
 
 
 def _maybe_broadcast(exploded: DataFrame, leader_rows: int) -> DataFrame:
