@@ -136,3 +136,13 @@ def test_chord_threshold_agrees_with_ellipsoid_distance(spark):
         if km < 20:
             assert abs(r.km - km) < 0.05
     assert checked > 300
+
+
+def test_lag_of_files_without_a_valid_date_is_left_out(spark):
+    from tripfold.operators.feed_stats import late_arrivals
+    from tripfold.sources.schemas import TRIP_FEED
+
+    names = ["dt=2026-03-03/a.csv", "dt=2026-03-01/b.csv", "a.csv", "dt=2026-02-31/a.csv", ""]
+    lines = [{"trip_line_id": i, "src_file": name, "datetime": "2026-03-01 23:00:00"} for i, name in enumerate(names)]
+    found = late_arrivals(spark.createDataFrame(lines, TRIP_FEED)).collect()
+    assert sorted((r.lag_days, r.lines, r.late_share) for r in found) == [(0, 1, 0.5), (2, 1, 0.5)]

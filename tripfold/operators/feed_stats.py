@@ -126,8 +126,11 @@ def hourly_profile(feed: DataFrame) -> DataFrame:
 
 
 def late_arrivals(feed: DataFrame) -> DataFrame:
-    """Lines per whole-day lag between trip date and the arrival date of their file."""
-    arrival = F.to_date(F.regexp_extract(F.col("src_file"), r"dt=(\d{4}-\d{2}-\d{2})", 1), "yyyy-MM-dd")
+    """Lines per whole-day lag between trip date and the arrival date of their file.
+
+    Lines of files whose name has no valid date are left out.
+    """
+    arrival = F.regexp_extract(F.col("src_file"), r"dt=(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     ts = feed.select(
         arrival.alias("arrival"), parse_trip_time(F.col("datetime")).alias("event_ts")
     ).where(F.col("event_ts").isNotNull() & F.col("arrival").isNotNull())

@@ -27,6 +27,11 @@ def first_run_after(time: Column) -> Column:
     return F.ceil((F.datediff(day, F.lit(FIRST_MONDAY).cast("date")) + late.cast("int")) / 7).cast("int")
 
 
+def run_start() -> Column:
+    """When the weekly run numbered ``run`` starts."""
+    return F.expr(f"timestamp_ntz'{FIRST_MONDAY} 00:00:00' + make_dt_interval(run * 7, {RUN_HOUR})")
+
+
 def weekly_corrections(typed: DataFrame, files: DataFrame, bin_days: int = 7) -> DataFrame:
     """One row per run and bin that the run added, changed or removed.
 
@@ -56,7 +61,7 @@ def weekly_corrections(typed: DataFrame, files: DataFrame, bin_days: int = 7) ->
     old = bins.where("next_run IS NOT NULL").select("region", F.col("next_run").alias("run"), "day", F.col("avg").alias("old_avg"))
     changed = new.join(old, ["region", "run", "day"], "full").where(~F.col("old_avg").eqNullSafe(F.col("new_avg")))
     return changed.select(
-        F.expr(f"timestamp_ntz'{FIRST_MONDAY} 00:00:00' + make_dt_interval(run * 7, {RUN_HOUR})").alias("run_start"),
+        run_start().alias("run_start"),
         "region", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("bin_start"), "old_avg", "new_avg",
     )
 

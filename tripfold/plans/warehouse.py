@@ -11,12 +11,12 @@ from tripfold.operators import warehouse_queries as wq
 from tripfold.operators.common import join_nullsafe
 from tripfold.session import materialize, scratch_path
 from tripfold.sources.schemas import SNOWFLAKE
-from tripfold.sources.tables import read_table
-from tripfold.sources.warehouse import stamp_literal, write_run
+from tripfold.sources.tables import read_table, read_tables
+from tripfold.sources.warehouse import read_run, stamp_literal, write_run
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
+    return read_tables(spark, folder, *names)
 
 
 def warehouse_trip_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +127,7 @@ def region_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the declared key, not-null and foreign-key rules, one row per rule."""
-    return wq.constraint_violations({n: read_table(spark, folder, n) for n in SNOWFLAKE})
+    return wq.constraint_violations(dict(zip(SNOWFLAKE, _t(spark, folder, *SNOWFLAKE))))
 
 
 def _latest_stamp(spark: SparkSession, folder: str):
@@ -137,9 +137,8 @@ def _latest_stamp(spark: SparkSession, folder: str):
 def current_run_facts(spark: SparkSession, folder: str, run: dt.datetime | None = None) -> DataFrame:
     """The facts of one run (default: the latest run in ``f_trips``), with labels."""
     stamp = run or _latest_stamp(spark, folder)
-    return wq.run_facts(
-        *_t(spark, folder, "f_trips", "d_coord", "d_region", "d_dates", "d_datasource"), run=stamp_literal(stamp)
-    )
+    labels = _t(spark, folder, "d_coord", "d_region", "d_dates", "d_datasource")
+    return wq.run_facts(read_run(spark, folder, "f_trips", stamp), *labels, run=stamp_literal(stamp))
 
 
 def run_comparison(

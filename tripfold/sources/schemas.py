@@ -75,6 +75,11 @@ WEEK_AVERAGE_BY_REGION = _schema(
     ("weekly_avg", DoubleType()),
     ("execution_datetime", TimestampNTZType()),
 )
+HELD_FILES = _schema(
+    ("src_file", StringType()),
+    ("lines", LongType()),
+    ("execution_datetime", TimestampNTZType()),
+)
 QUARANTINE = _schema(
     ("trip_line_id", LongType()),
     ("src_file", StringType()),
@@ -109,6 +114,7 @@ TABLES: dict[str, tuple[StructType, str | None]] = {
     "f_trips": (F_TRIPS, "id"),
     "week_average_by_region": (WEEK_AVERAGE_BY_REGION, None),
     "trip_quarantine": (QUARANTINE, None),
+    "held_files": (HELD_FILES, None),
 }
 
 # The snowflake tables, dimensions first: the order runs are written in.

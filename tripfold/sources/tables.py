@@ -11,17 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripfold.sources import schemas
+from tripfold.sources.published import published, visible
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Tables with their declared schemas, all as they were at one moment, whatever loads are under way."""
+    runs = published(spark, folder)
+    found = []
+    for name in names:
+        schema, _key = schemas.TABLES[name]
+        df = spark.read.schema(schema).parquet(table_path(folder, name))
+        if "run" in df.columns:
+            df = df.where(visible(runs.get(name, {})))
+        found.append(df.select(*schema.fieldNames()))
+    return found
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table with its declared schema (no inference); run partitions are hidden."""
-    schema, _key = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(folder, name))
-    return df.select(*schema.fieldNames())
+    return read_tables(spark, folder, name)[0]
 
 
 def read_feed(spark: SparkSession, folder: str, name: str = "trips") -> DataFrame:
