@@ -60,3 +60,10 @@ def test_empty_and_wordless_tables(spark):
     schema = "doc_id long, text string, source string"
     assert mix_sources(spark.createDataFrame([], schema)).count() == 0
     assert [r.copies for r in mix_sources(spark.createDataFrame([(1, None, "a"), (2, " ", None)], schema)).collect()] == [0, 0]
+
+
+def test_columns_of_documents_may_have_the_names_used_inside(spark):
+    docs = spark.sql("SELECT id AS doc_id, 'one two' AS text, 'a' AS source, id AS mix_doc_id, 7 AS copies, 8 AS copy, 9 AS doc FROM range(4)")
+    taken = mixed_documents(docs)
+    assert taken.columns == docs.columns
+    assert sorted(map(tuple, taken.collect())) == sorted(map(tuple, docs.collect()))

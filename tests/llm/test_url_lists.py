@@ -54,3 +54,13 @@ def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "target string, listed_at timestamp, action string")
     assert [r.list_action for r in filter_urls(captures, nothing).collect()] == [None]
     assert filter_urls(captures.limit(0), nothing).count() == 0
+
+
+def test_columns_of_captures_may_have_the_names_used_inside(spark):
+    captures = spark.sql("SELECT 'http://a.example/x' AS url, timestamp'2026-01-02' AS fetched_at, 1 AS list_url, 2 AS list_time, 3 AS list_action, 4 AS target, 5 AS best")
+    entries = spark.sql("SELECT 'a.example' AS target, timestamp'2026-01-01' AS listed_at, 'block' AS action")
+    [row] = filter_urls(captures, entries).collect()
+    assert row.asDict() == {
+        "url": "http://a.example/x", "fetched_at": row.fetched_at, "list_url": 1, "list_time": 2, "target": 4, "best": 5,
+        "list_action": "block", "list_target": "a.example", "listed_from": row.listed_from,
+    }

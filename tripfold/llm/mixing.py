@@ -84,5 +84,6 @@ def _named(table: DataFrame, prefix: str) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that the mix takes, each as often as it takes them."""
     copies = materialize(mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    taken = docs.join(_named(copies, "mix"), F.col("doc_id") == F.col("mix_doc_id"))
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"))  # so that no column of docs can clash
+    taken = rows.join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

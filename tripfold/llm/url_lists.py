@@ -46,7 +46,8 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     ``captures`` has url and fetched_at; ``entries`` has target (a domain, or a
     page as host and path), listed_at and action. The longest target that was active
     at fetched_at decides. Rows without such an entry, without URL or without time
-    have nulls. Each URL and time is looked up once, whatever the number of its rows.
+    have nulls. Columns of ``captures`` with these three names are replaced. Each URL
+    and time is looked up once, whatever the number of its rows.
     """
     spans = materialize(validity_intervals(entries), "list-intervals")
     looked_up = captures.select("url", "fetched_at").where("url IS NOT NULL AND fetched_at IS NOT NULL").distinct()
@@ -56,5 +57,7 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     best = F.max(F.struct(F.length("target").alias("size"), F.col("target"), F.col("span")))
     decided = found.groupBy(F.col("url").alias("list_url"), F.col("fetched_at").alias("list_time")).agg(best.alias("best"))
     decided = decided.select("list_url", "list_time", F.col("best.span.action").alias("list_action"), F.col("best.target").alias("list_target"), F.col("best.span.from").alias("listed_from"))
-    rows = captures.join(decided, (captures["url"] == F.col("list_url")) & (captures["fetched_at"] == F.col("list_time")), "left")
-    return rows.drop("list_url", "list_time")
+    captures = captures.drop("list_action", "list_target", "listed_from")
+    rows = captures.select(F.struct("*").alias("capture"))  # so that no column of captures can clash
+    rows = rows.join(decided, (F.col("capture.url") == F.col("list_url")) & (F.col("capture.fetched_at") == F.col("list_time")), "left")
+    return rows.select("capture.*", "list_action", "list_target", "listed_from")
