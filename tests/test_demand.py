@@ -7,10 +7,12 @@ import os
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
+from tripfold.functions.geodesic import vincenty_km_np
 from tripfold.operators.forecast import weekday_forecast
-from tripfold.operators.hotspots import origin_hotspots
+from tripfold.operators.hotspots import hotspot_drift, origin_hotspots
 from tripfold.plans.demand import region_daily_counts, trip_demand_forecast
 from tripfold.sources.schemas import TYPED_TRIPS
 
@@ -134,3 +136,21 @@ def test_forecast_follows_the_last_complete_day_whatever_wrong_dates_say(spark,
     assert sorted({r[1] for r in forecast}) == [dt.date(2026, 6, k) for k in range(1, 8)]
     assert sum(r[3] > 0 for r in forecast) > len(forecast) / 2
     assert sorted(map(tuple, trip_demand_forecast(spark, scratch).collect())) == forecast
+
+
+def test_hotspots_are_followed_from_bin_to_bin(spark):
+    # Made-up origins: an area that moves east across longitude 180, one that appears in the second bin, and an empty third bin.
+    spots = [(0, 10.005, 179.985, 9), (7, 10.005, -179.975, 8), (13, 10.005, -179.965, 7), (7, 12.005, 170.005, 9), (21, 10.005, 180.0, 9)]
+    spots += [(day, 20.005 + k / 10, 170.005, 1) for day in (0, 7, 21) for k in range(20)]
+    rows = []
+    for day, lat, lon, n in spots:
+        for _ in range(n):
+            rows.append((len(rows), "f", "A", "s", dt.datetime(2024, 1, 1, 8) + dt.timedelta(days=day), lat, lon, 0.0, 0.0))
+    rows += [(9000, "f", None, "s", rows[0][4], 1.0, 1.0, 0.0, 0.0), (9001, "f", "A", "s", None, 1.0, 1.0, 0.0, 0.0)]
+    got = {((r.bin_start - dt.date(2024, 1, 1)).days, r.cell_lat, r.cell_lon): r for r in hotspot_drift(spark.createDataFrame(rows, TYPED_TRIPS)).collect()}
+    assert {k: (r.cells, r.trips) for k, r in got.items()} == {(0, 1000, 17998): (1, 9), (7, 1000, -17998): (2, 15), (7, 1200, 17000): (1, 9), (21, 1000, -18000): (1, 9)}
+    assert got[0, 1000, 17998].moved_km is None and got[21, 1000, -18000].moved_km is None
+    assert got[21, 1000, -18000].centre_lon == -180
+    centre = -(179.975 * 8 + 179.965 * 7) / 15
+    expected = vincenty_km_np([10.005, 12.005], [centre, 170.005], [10.005] * 2, [179.985] * 2)
+    assert [got[7, 1000, -17998].moved_km, got[7, 1200, 17000].moved_km] == pytest.approx(list(expected), abs=1e-6)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tripfold.functions.geodesic import chord_sq, ecef_km, geodesic_km
+from tripfold.functions.times import round_to_day
 from tripfold.operators.common import join_nullsafe
 from tripfold.operators.components import connected_components
 from tripfold.session import materialize
@@ -79,8 +81,11 @@ def _tiled_components(dense: DataFrame, edges: DataFrame) -> DataFrame:
     return pieces.join(joined.withColumnRenamed("node", "piece"), "piece").select("node", "component")
 
 
-def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3.0) -> DataFrame:
-    """One row per hotspot: region, rank in the region by trips, size, centre and bounds."""
+def hotspot_areas(typed: DataFrame, cell_deg: float = 0.01, density: float = 3.0) -> DataFrame:
+    """One row per hotspot: region, size, centre, bounds, its first cell and its ``top`` cell, with most trips.
+
+    ``region`` may be of any type; hotspots never span different values of it.
+    """
     scale = 1.0 / cell_deg
     around = round(360 * scale)
     typed = typed.withColumn("origin_lon", F.when(F.col("origin_lon") == 180, -180.0).otherwise(F.col("origin_lon")))
@@ -94,9 +99,9 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3
         F.sum("origin_lon").alias("sum_lon"),
     )
     cells = materialize(cells, "origin-cells")
-    usual = cells.groupBy("region").agg(F.avg("trips").alias("usual"))
+    usual = cells.groupBy("region").agg(F.count(F.lit(1)).alias("occupied"), F.sum("trips").alias("all_trips"))
     dense = materialize(
-        join_nullsafe(cells, usual, ["region"]).where(F.col("trips") >= density * F.col("usual")).drop("usual").withColumn("node", F.monotonically_increasing_id()),
+        join_nullsafe(cells, usual, ["region"]).where(F.col("trips") * F.col("occupied") >= density * F.col("all_trips")).drop("occupied", "all_trips").withColumn("node", F.monotonically_increasing_id()),
         "dense-cells",
     )
     offsets = F.explode(F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in FORWARD]))
@@ -121,7 +126,7 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3
     west, shifted = F.col("cell_lon") < 0, F.col("cell_lon") + F.when(F.col("cell_lon") < 0, around).otherwise(0)
     crosses = F.max("cell_lon") - F.min("cell_lon") > around // 2
     turn = lambda lon: F.when(lon >= 180, lon - 360).otherwise(lon)
-    areas = dense.join(comps, "node").groupBy("region", "component").agg(
+    return dense.join(comps, "node").groupBy("region", "component").agg(
         F.count(F.lit(1)).alias("cells"),
         F.sum("trips").cast("long").alias("trips"),
         (F.sum("sum_lat") / F.sum("trips")).alias("center_lat"),
@@ -131,10 +136,47 @@ def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3
         (F.when(crosses, F.min(shifted)).otherwise(F.min("cell_lon")) * F.lit(cell_deg)).alias("west"),
         ((F.when(crosses, F.max(shifted) - around).otherwise(F.max("cell_lon")) + 1) * F.lit(cell_deg)).alias("east"),
         F.min(F.struct("cell_lat", "cell_lon")).alias("first_cell"),
+        F.min(F.struct((-F.col("trips")).alias("fewer"), "cell_lat", "cell_lon")).alias("top"),
     )
+
+
+def origin_hotspots(typed: DataFrame, cell_deg: float = 0.01, density: float = 3.0) -> DataFrame:
+    """One row per hotspot: region, rank in the region by trips, size, centre and bounds."""
+    areas = hotspot_areas(typed, cell_deg, density)
     rank = Window.partitionBy("region").orderBy(F.col("trips").desc(), F.col("first_cell"))
     return areas.select(
         "region",
         F.row_number().over(rank).cast("long").alias("hotspot_rank"),
         "cells", "trips", "center_lat", "center_lon", "south", "west", "north", "east",
     )
+
+
+def hotspot_drift(typed: DataFrame, bin_days: int = 7, cell_deg: float = 0.01, density: float = 3.0) -> DataFrame:
+    """Hotspots of every region and bin, and how far each is from the nearest one a bin earlier.
+
+    Bins start on the region's first rounded day. ``moved_km`` is null where the bin
+    before has no hotspot. Straight distances in space choose the few earlier hotspots
+    that can be nearest; only for these the path on the ellipsoid is worked out.
+    """
+    dated = typed.where("region IS NOT NULL AND event_ts IS NOT NULL")
+    dated = materialize(dated.select("region", round_to_day(F.col("event_ts")).alias("day"), "origin_lat", "origin_lon"), "dated-origins")
+    placed = dated.join(dated.groupBy("region").agg(F.min("day").alias("first")), "region")
+    start = F.date_add("first", (F.floor(F.datediff("day", "first") / bin_days) * bin_days).cast("int"))
+    found = hotspot_areas(placed.select(F.struct("region", start.alias("bin_start")).alias("region"), "origin_lat", "origin_lon"), cell_deg, density)
+    x, y, z = ecef_km(F.col("center_lat"), F.col("center_lon"))
+    found = materialize(found.select(
+        "region.*", "top.cell_lat", "top.cell_lon", "cells", "trips", F.col("center_lat").alias("centre_lat"), F.col("center_lon").alias("centre_lon"),
+        x.alias("x"), y.alias("y"), z.alias("z"),
+    ), "binned-hotspots")
+
+    key = ["region", "bin_start", "cell_lat", "cell_lon"]
+    before = found.select(
+        "region", F.date_add("bin_start", bin_days).alias("bin_start"),
+        *[F.col(c).alias(f"old_{c}") for c in ("centre_lat", "centre_lon", "x", "y", "z")],
+    )
+    pairs = found.join(before, ["region", "bin_start"]).withColumn("apart", F.sqrt(chord_sq(*map(F.col, ("x", "y", "z", "old_x", "old_y", "old_z")))))
+    # Paths of the same straight distance differ by less than 1% on the ellipsoid.
+    pairs = pairs.withColumn("least", F.min("apart").over(Window.partitionBy(*key))).where(F.col("apart") <= 1.01 * F.col("least"))
+    path = geodesic_km(*map(F.col, ("centre_lat", "centre_lon", "old_centre_lat", "old_centre_lon")))
+    moved = pairs.select(*key, path.alias("km")).groupBy(*key).agg(F.min("km").alias("moved_km"))
+    return found.drop("x", "y", "z").join(moved, key, "left").select(*key, "cells", "trips", "centre_lat", "centre_lon", "moved_km")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripfold.functions.times import round_to_day
 from tripfold.operators.forecast import weekday_forecast
-from tripfold.operators.hotspots import origin_hotspots
+from tripfold.operators.hotspots import hotspot_drift, origin_hotspots
 from tripfold.operators.validate import classify_lines, valid_trips
 from tripfold.plans.feed import ROUNDED_DAY_SQL, VALID_TRIPS_SQL
 from tripfold.session import materialize
@@ -21,6 +21,11 @@ def origin_hotspot_clusters(spark: SparkSession, folder: str, cell_deg: float =
     return origin_hotspots(valid_trips(read_feed(spark, folder)), cell_deg, density)
 
 
+def hotspot_drift_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick-up hotspots per region and 7-day bin, with the distance to the nearest one a bin earlier."""
+    return hotspot_drift(valid_trips(read_feed(spark, folder)))
+
+
 def region_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid trips per region label and rounded day, and the latest trip time among them.
 
