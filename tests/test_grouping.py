@@ -173,3 +173,8 @@ def test_pairs_of_a_crowded_cube_are_listed_once(spark, monkeypatch):
     whole = sorted(map(tuple, sim.similar_pairs(geo).collect()))
     monkeypatch.setattr(sim, "CUBE_LINES", 50)
     assert sorted(map(tuple, sim.similar_pairs(geo).collect())) == whole and len(whole) > 10_000
+
+
+def test_few_copies_of_lines_are_shuffled_to_find_pairs(spark):
+    geo = _typed_rows(spark, list(_crowd(random.Random(10), 3000)))
+    assert sim._met_lines(geo, 10.0).count() < 3 * 3000
