@@ -178,3 +178,10 @@ def test_pairs_of_a_crowded_cube_are_listed_once(spark, monkeypatch):
 def test_few_copies_of_lines_are_shuffled_to_find_pairs(spark):
     geo = _typed_rows(spark, list(_crowd(random.Random(10), 3000)))
     assert sim._met_lines(geo, 10.0).count() < 3 * 3000
+
+
+def test_pairs_are_counted_without_joining_lines(spark):
+    """Only the small table of crowded cubes is joined; a join of lines would write the pairs of crowded places."""
+    geo = _typed_rows(spark, list(_crowd(random.Random(13), 300)))
+    plan = sim.count_similar_pairs(geo)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
