@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripfold.functions.geodesic import chord_limit_sq, ecef_km_py
@@ -185,3 +186,37 @@ def test_pairs_are_counted_without_joining_lines(spark):
     geo = _typed_rows(spark, list(_crowd(random.Random(13), 300)))
     plan = sim.count_similar_pairs(geo)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def _components(rows):
+    """{id: smallest id that a chain of similar rows leads to}, by comparing all rows."""
+    found = {r[0]: r[0] for r in rows}
+
+    def top(i):
+        while found[i] != i:
+            i = found[i]
+        return i
+
+    for a in rows:
+        for b in rows:
+            if a[0] < b[0] and a[1] is not None and a[1] == b[1] and _near(a[2], b[2]) and _near(a[3], b[3]):
+                one, other = sorted((top(a[0]), top(b[0])))
+                found[other] = one
+    return {i: top(i) for i in found}
+
+
+@pytest.mark.parametrize("part", [20_000, 40])
+def test_chains_across_cubes_are_one_component_without_listing_pairs(spark, monkeypatch, part):
+    """Chains run over many cubes; pairs are never listed, as a crowded day has too many."""
+    rnd = random.Random(12)
+    rows = [(i, "2026-03-01 08:00:00", (50.0, 10 + i * 0.1), (50.0, 10 + i * 0.1)) for i in range(150)]
+    rows += [(i, f"2026-03-0{rnd.randint(1, 2)} 08:00:00", (40 + rnd.uniform(0, 1), 20 + rnd.uniform(0, 1)), (40.5, 20.5)) for i in range(150, 400)]
+    rows += [(400, None, rows[0][2], rows[0][3])]
+    geo = _typed_rows(spark, rows)
+    monkeypatch.setattr(grouping, "typed_geometry", lambda *_: geo)
+    monkeypatch.setattr(sim, "CUBE_LINES", part)
+    monkeypatch.setattr(sim, "similar_pairs", None)
+    expected = _components(rows)
+    sizes = Counter(expected.values())
+    got = {r.trip_line_id: (r.component_id, r["size"]) for r in grouping.similar_trip_components(spark, "").collect()}
+    assert got == {i: (c, sizes[c]) for i, c in expected.items()} and sizes[0] == 150
