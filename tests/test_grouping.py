@@ -14,6 +14,7 @@ from tripfold.operators import similarity as sim
 from tripfold.operators.load import merged_groups
 from tripfold.operators.validate import classify_lines
 from tripfold.plans import grouping
+from tripfold.session import materialize
 from tripfold.sources.tables import read_feed
 
 LIM = chord_limit_sq(10.0)
@@ -169,6 +170,29 @@ def test_a_crowded_day_is_split_into_blocks_with_the_same_leaders(spark):
     assert {r.trip_line_id: r.leader_line_id for r in got} == expect
 
 
+def test_crowded_days_are_settled_by_their_first_lines(spark, monkeypatch):
+    """Where trips repeat the same places, only the first ones of a day are compared with each other."""
+    rnd = random.Random(21)
+    places = [((50 + rnd.uniform(0, 2), 14.0), (50.5, 14 + rnd.uniform(0, 2))) for _ in range(30)]
+    near = lambda end: (end[0] + rnd.uniform(-0.01, 0.01), end[1])
+    rows = [(i, f"2026-03-0{1 + i % 2} 08:00:00", *map(near, rnd.choice(places))) for i in range(2000)]
+    expect = brute_leaders([(i, _day(t), o, d) for i, t, o, d in rows])
+    given = []
+    dealt = sim._in_blocks
+    monkeypatch.setattr(sim, "_in_blocks", lambda lines, *more: given.append(lines.count()) or dealt(lines, *more))
+    got = sim.assign_leaders(_typed_rows(spark, rows).cache(), chunk_lines=400).collect()
+    assert {r.trip_line_id: r.leader_line_id for r in got} == expect
+    assert sum(given) < 200
+
+
+def test_lines_after_known_leaders_join_them_as_if_grouped_together(spark):
+    rows = list(_crowd(random.Random(22), 1200))
+    expect = brute_leaders([(i, _day(t), o, d) for i, t, o, d in rows])
+    first = materialize(_typed_rows(spark, [r for r in rows if r[0] <= 600 and expect[r[0]] == r[0]]), "known")
+    got = sim.assign_leaders(_typed_rows(spark, rows[600:]), chunk_lines=100, known=first).collect()
+    assert {r.trip_line_id: r.leader_line_id for r in got} == {i: l for i, l in expect.items() if i > 600}
+
+
 def test_pairs_of_a_crowded_cube_are_listed_once(spark, monkeypatch):
     geo = _typed_rows(spark, list(_crowd(random.Random(9), 600))).cache()
     whole = sorted(map(tuple, sim.similar_pairs(geo).collect()))
