@@ -24,7 +24,7 @@ def test_grammar_gives_back_all_ids_and_any_part():
 
 def test_files_hold_the_library_s_ids_in_order(spark, documents, vocabularies, scratch):
     vocabulary = os.path.join(vocabularies, "byte_bpe_50k.json")
-    extra = spark.createDataFrame([(100, "a  <|endoftext|> b", None, None, 0), (101, "it's  \n two   spaces ", None, None, 0), (102, "Été ñandú, x² straße. end!! ªº µm word? .dot 'tis", None, None, 0), *[(103 + i, text, None, None, 0) for i, text in enumerate(["\nline  ends\n", " ", " \n x", "<|endoftext|>", "\u0085 a \u3000b"])]], documents.schema)
+    extra = spark.createDataFrame([(100, "a  <|endoftext|> b", None, None, 0), (101, "it's  \n two   spaces ", None, None, 0), (102, "Été ñandú, x² straße. end!! ªº µm word? .dot 'tis", None, None, 0), *[(103 + i, text, None, None, 0) for i, text in enumerate(["\nline  ends\n", " ", " \n x", "<|endoftext|>", "\u0085 a \u3000b", "co-op's 's' x'll.\n\nÀ×'s ÷.d ж.\nя\n.\n \n3rd,%%%\n\tα.β \u00ab\u00bb.\u00a0!\nend.\n"])]], documents.schema)
     docs = documents.union(extra)
     write_token_files(docs, vocabulary, scratch, 2)
     library, start = Tokenizer.from_file(vocabulary), 0

@@ -30,11 +30,17 @@ OFTEN = 8
 #: Passes over a shard end when one shortens it by less than this share.
 LEAST_GAIN = 0.03
 _HASHED = 1 << 18
+#: Bytes of text in a shard, at most, unless it has a single document.
+SHARD_BYTES = 4 << 20
 #: Bytes that begin a character other than white space. Some that begin both kinds are left out, so that a few words stay joined.
 _BEGINS_WORD = NOT_SPACE & (BYTES > 0x20) & ~np.isin(BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
 _PLAIN = re.compile(r" ?\S+").fullmatch
+_VISIBLE = (BYTES > 0x20) & (BYTES < 0x7F)
+_WORD = _VISIBLE & np.isin(BYTES, list(b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+#: Lead bytes of which every character is a letter: Latin with accents and Cyrillic.
+_LETTER_LEAD = np.isin(BYTES, [*range(0xC4, 0xCA), 0xD0, 0xD1])
 #: Chunks that the tokenizer gets at once, as lines of one text.
-_LINES = 500
+_LINES = 50
 
 
 @dataclass
@@ -107,6 +113,21 @@ def compress(ids: np.ndarray, base: int) -> Grammar:
     return Grammar(base, np.concatenate(rules), lengths[base:], symbols)
 
 
+def _mark_word_ends(data: np.ndarray, marks: np.ndarray) -> None:
+    """Marks punctuation after a word, a line's end after visible ASCII, and what follows such an end.
+
+    So a word has the same chunk whatever stands behind it.
+    """
+    word = _WORD[data]
+    word[1:] |= _LETTER_LEAD[data[:-1]] | (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    marks[1:] |= word[:-1] & (_VISIBLE & ~_WORD)[data[1:]]
+    ends = np.flatnonzero(data[1:] == 0x0A) + 1
+    ends = ends[_VISIBLE[data[ends - 1]]]
+    marks[ends] = True
+    ends = ends[ends + 1 < len(data)]
+    marks[ends[_BEGINS_WORD[data[ends + 1]]] + 1] = True
+
+
 @cache
 def token_encoder(path: str) -> tuple[ChunkEncoder, int]:
     """This worker's encoder for a vocabulary file, and the number of its ids."""
@@ -116,11 +137,14 @@ def token_encoder(path: str) -> tuple[ChunkEncoder, int]:
     model = Tokenizer.from_file(path)
     special = [t.content for t in model.get_added_tokens_decoder().values()]
     line_end = model.encode("\n", add_special_tokens=False).ids
+    splits_words = model.pre_tokenizer is not None and len(model.pre_tokenizer.pre_tokenize_str("a.\nb")) == 4
 
     def cut(data: np.ndarray, bounds: np.ndarray, texts: pa.Array) -> np.ndarray:
-        """Marks spaces before a character that isn't white space. Texts with special tokens stay whole."""
+        """Marks spaces before a character that isn't white space, and where words end. Texts with special tokens stay whole."""
         marks = np.append((data[:-1] == 0x20) & _BEGINS_WORD[data[1:]], False)[: len(data)]
         marks[bounds[1:][np.diff(bounds) > 0] - 1] = False
+        if splits_words:
+            _mark_word_ends(data, marks)
         for token in special:
             for text in np.flatnonzero(pc.match_substring(texts, token).fill_null(False).to_numpy(zero_copy_only=False)):
                 marks[bounds[text] : bounds[text + 1]] = False
@@ -158,7 +182,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, base = token_encoder(vocabulary)
-        for batch in bounded(batches):
+        for batch in bounded(batches, size=SHARD_BYTES):
             ids, bounds = encoder.encode(batch.column("text"))
             ids, counts = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             grammar = compress(ids, max(base, end_id + 1))

@@ -14,8 +14,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE = 1 << 20
-BATCH_BYTES = 4 << 20
+SLICE = 1 << 18
+BATCH_BYTES = 1 << 20
 #: Texts that a Python worker gets at once.
 BATCH_ROWS = 1000
 
@@ -118,14 +118,14 @@ def word_hashes(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.nd
     return np.concatenate(found), np.cumsum(counts)
 
 
-def bounded(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches so that each has at most ``BATCH_BYTES`` of text, or a single row."""
+def bounded(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches so that each has at most ``size`` bytes of text, or a single row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_buffers(batch.column(text))
         row = 0
         while row < batch.num_rows:
-            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + BATCH_BYTES, "right")) - 1)
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + size, "right")) - 1)
             yield batch.slice(row, end - row)
             row = end
