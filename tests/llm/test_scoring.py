@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tripfold.llm import scoring
+from tripfold.llm.attention import SCORED
 
 TRAINING = "doc_id % 10 <> 0"
 
@@ -65,3 +66,16 @@ def test_sample_of_equal_texts(spark, vocabularies, fitted):
     docs = spark.range(4000).selectExpr("id AS doc_id", "'the same words in every text' AS text")
     scoring.score_texts(docs, TRAINING, os.path.join(vocabularies, "byte_bpe_50k.json")).collect()
     assert 50 < len(fitted[2]) - 1 < 200
+
+
+def test_weights_learn_from_all_texts(spark, vocabularies, monkeypatch):
+    """The small matrices start from a few texts, then every window of all texts changes them."""
+    monkeypatch.setattr(scoring, "SAMPLE", 50)
+    lengths = [1 + i % 40 for i in range(1500)]
+    texts = spark.createDataFrame([([5 + (i * k) % 90 for k in range(n)],) for i, n in enumerate(lengths)], "ids array<int>")
+    shared, weights = scoring._train(texts, os.path.join(vocabularies, "byte_bpe_50k.json"))
+    again, windows = scoring._learn(shared, texts)
+    assert windows == sum(-(-(n + 1) // SCORED) for n in lengths)
+    for name, first in shared.value.weights.items():
+        assert weights[name].shape == first.shape and not np.array_equal(weights[name], first)
+        assert np.allclose(weights[name], again[name], atol=1e-5)

@@ -10,6 +10,7 @@ subword is scored once, in the window's second half, and sees at least half a wi
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
 
 import numpy as np
 
@@ -50,6 +51,24 @@ def _classes(features: np.ndarray, counts: np.ndarray, rng: np.random.Generator)
     return nearest
 
 
+class Adam:
+    """Running means of slopes and of their squares, which set each weight's step."""
+
+    def __init__(self, weights: dict[str, np.ndarray]):
+        self._mean, self._square = ({k: np.zeros_like(v) for k, v in weights.items()} for _ in range(2))
+        self._steps = 0
+
+    def step(self, weights: dict[str, np.ndarray], slopes: dict[str, np.ndarray], rate: float) -> dict[str, np.ndarray]:
+        self._steps += 1
+        new = {}
+        for k, slope in slopes.items():
+            self._mean[k] = 0.9 * self._mean[k] + 0.1 * slope
+            self._square[k] = 0.99 * self._square[k] + 0.01 * slope**2
+            mean, square = self._mean[k] / (1 - 0.9**self._steps), self._square[k] / (1 - 0.99**self._steps)
+            new[k] = (weights[k] - rate * mean / (np.sqrt(square) + 1e-6)).astype(np.float32)
+        return new
+
+
 class AttentionModel:
     """Counts come from ``tally``; the small matrices are fitted on flat ``ids`` of texts with ``bounds`` between them.
 
@@ -86,46 +105,67 @@ class AttentionModel:
         """Attention of each window's second half over the window; places before the text are masked."""
         w = self.weights
         at = first[:, None] + np.arange(SCORED - WINDOW, SCORED)
-        seen = flat[np.clip(at, 0, len(flat) - 1)]
-        x = self.entering[seen]
+        seen = flat.take(at, mode="clip")
+        x = self.entering.take(seen, axis=0, mode="clip")
         keys, values, queries = x @ w["key"], x @ w["value"], x[:, WINDOW - SCORED :] @ w["query"]
-        score = queries @ keys.transpose(0, 2, 1)
+        score = queries @ np.ascontiguousarray(keys.transpose(0, 2, 1))
         score += w["place"] + self._hidden
-        if (at[:, 0] < begin).any():
-            score += np.where(at < begin[:, None], _NEVER, np.float32(0))[:, None]
+        early = np.flatnonzero(at[:, 0] < begin)
+        score[early] += np.where(at[early] < begin[early, None], _NEVER, np.float32(0))[:, None]
         np.exp(np.minimum(score, 30, out=score), out=score)
-        score /= score.sum(axis=2, keepdims=True)
+        score /= (score @ np.ones(WINDOW, np.float32))[:, :, None]
         return x, keys, values, queries, score, score @ values, seen[:, WINDOW - SCORED :]
 
     def _train(self, flat: np.ndarray, targets: np.ndarray, starts: np.ndarray, steps: int, rng: np.random.Generator) -> None:
-        """Adam on random windows."""
+        """First weights, from random windows."""
         first, begin = self._windows(starts)
         stop = np.repeat(starts[1:], -(-np.diff(starts) // SCORED))
-        mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        square = {k: np.zeros_like(v) for k, v in self.weights.items()}
+        adam = Adam(self.weights)
         for step in range(1, steps + 1):
             pick = rng.integers(0, len(first), 256)
-            x, keys, values, queries, a, mixed, last = self._attend(flat, first[pick], begin[pick])
-            w, at = self.weights, first[pick, None] + np.arange(SCORED)
-            logits = self.follows[last] + mixed @ w["out"]
-            error = np.exp(logits - logits.max(axis=2, keepdims=True))
-            error /= error.sum(axis=2, keepdims=True)
-            goal = self.group[targets[np.minimum(at, len(targets) - 1)]]
-            np.put_along_axis(error, goal[:, :, None], np.take_along_axis(error, goal[:, :, None], 2) - 1, 2)
-            error *= (at < stop[pick, None])[:, :, None] / np.float32(at.size)
-            d_mixed = error @ w["out"].T
-            d_a = d_mixed @ values.transpose(0, 2, 1)
-            d_score = a * (d_a - (d_a * a).sum(axis=2, keepdims=True))
-            once = lambda left, right: left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
-            slopes = {
-                "out": once(mixed, error), "value": once(x, a.transpose(0, 2, 1) @ d_mixed), "query": once(x[:, WINDOW - SCORED :], d_score @ keys),
-                "key": once(x, d_score.transpose(0, 2, 1) @ queries), "place": d_score.sum(axis=0),
-            }
-            for k, slope in slopes.items():
-                mean[k] = 0.9 * mean[k] + 0.1 * slope
-                square[k] = 0.99 * square[k] + 0.01 * slope**2
-                rate = 0.02 * (1 - step / (steps + 1))
-                self.weights[k] = (w[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+            self.weights = adam.step(self.weights, self._slopes(flat, targets, first[pick], begin[pick], stop[pick]), 0.02 * (1 - step / (steps + 1)))
+
+    def having(self, weights: dict[str, np.ndarray]) -> AttentionModel:
+        """The same counts with other weights."""
+        model = copy(self)
+        model.weights = weights
+        return model
+
+    def learn(self, ids: np.ndarray, bounds: np.ndarray, adam: Adam, rate: float = 0.002) -> int:
+        """Learns from every window of the texts once; gives their number."""
+        flat, targets, starts = framed(ids, bounds, self.end)
+        first, begin = self._windows(starts)
+        stop = np.repeat(starts[1:], -(-np.diff(starts) // SCORED))
+        steps = -(-len(first) // 256)
+        for step in range(steps):  # windows far apart in each step
+            pick = slice(step, None, steps)
+            self.weights = adam.step(self.weights, self._slopes(flat, targets, first[pick], begin[pick], stop[pick]), rate)
+        return len(first)
+
+    def _chances(self, mixed: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place, the next class's chances before they are divided by their sum, and that sum."""
+        chance = mixed.reshape(-1, SIZE) @ self.weights["out"]
+        chance += self.follows.take(last.ravel(), axis=0, mode="clip")
+        np.exp(chance, out=chance)
+        return chance, chance @ np.ones(CLASSES, np.float32)
+
+    def _slopes(self, flat: np.ndarray, targets: np.ndarray, first: np.ndarray, begin: np.ndarray, stop: np.ndarray) -> dict[str, np.ndarray]:
+        """How the windows' mean loss changes with each weight."""
+        x, keys, values, queries, a, mixed, last = self._attend(flat, first, begin)
+        at = first[:, None] + np.arange(SCORED)
+        chance, total = self._chances(mixed, last)
+        goal = self.group[targets.take(at, mode="clip")]
+        chance[np.arange(len(chance)), goal.ravel()] -= total
+        # What is left are errors times ``total``; places after the text have none.
+        scale = ((at < stop[:, None]).ravel() / (total * np.float32(at.size)))[:, None].astype(np.float32)
+        d_mixed = (chance @ self.weights["out"].T * scale).reshape(mixed.shape)
+        d_a = d_mixed @ values.transpose(0, 2, 1)
+        d_score = a * (d_a - (d_a * a).sum(axis=2, keepdims=True))
+        once = lambda left, right: left.reshape(-1, left.shape[2]).T @ right.reshape(-1, right.shape[2])
+        return {
+            "out": (mixed.reshape(-1, SIZE) * scale).T @ chance, "value": once(x, a.transpose(0, 2, 1) @ d_mixed), "query": once(x[:, WINDOW - SCORED :], d_score @ keys),
+            "key": once(x, d_score.transpose(0, 2, 1) @ queries), "place": d_score.sum(axis=0),
+        }
 
     def score(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each text's natural log probability, its end included."""
@@ -134,12 +174,11 @@ class AttentionModel:
         group, logs = self.group[targets], self.log_share[targets, self.group[flat]].astype(np.float64)
         for at in range(0, len(first), 256):
             mixed, last = self._attend(flat, first[at : at + 256], begin[at : at + 256])[-2:]
-            logits = mixed.reshape(-1, SIZE) @ self.weights["out"]
-            logits += self.follows[last.ravel()]
+            chance, total = self._chances(mixed, last)
             place = (first[at : at + 256, None] + np.arange(SCORED)).ravel()
             stop = np.append(first[at + 1 : at + 257], len(targets))[: len(first[at : at + 256])]
             valid = place < np.repeat(stop, SCORED)
             goal = group[np.minimum(place, len(targets) - 1)]
-            own = logits[np.arange(len(logits)), goal] - np.log(np.exp(logits, out=logits).sum(axis=1))
+            own = np.log(chance[np.arange(len(chance)), goal]) - np.log(total)
             logs[place[valid]] += own[valid]
         return np.add.reduceat(logs, starts[:-1]) if len(starts) > 1 else np.zeros(0)

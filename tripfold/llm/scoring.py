@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripfold.llm.attention import AttentionModel, framed
+from tripfold.llm.attention import Adam, AttentionModel, framed
 from tripfold.llm.ragged import bounds_of
 from tripfold.llm.token_files import token_encoder
 from tripfold.llm.words import BATCH_ROWS, bounded, word_hashes
 from tripfold.session import materialize, rows_at_once
 
-#: Texts on which the attention model's small matrices are trained, about. Its counts cover all texts.
+#: Texts from which the attention model's small matrices get their first values, about. They then learn from all texts, as its counts do.
 SAMPLE = 3000
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT = 1 << 20
@@ -33,7 +35,7 @@ def _tally(keys: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
     held = []
     for some in keys:
         held.append(some)
-        if sum(map(len, held)) > 1 << 22:
+        if sum(map(len, held)) > 1 << 20:
             yield counted(held)
             held = []
     if held:
@@ -90,9 +92,10 @@ def _score_texts(docs: DataFrame, training: str, vocabulary: str) -> DataFrame:
 
     encoded = docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(False)).alias("learned"))
     encoded = materialize(encoded.mapInArrow(encode, "doc_id long, learned boolean, n_tokens long, n_known long, logs double, rare array<long>, ids array<int>"), "subwords")
-    model = _train(encoded.where("learned AND size(ids) > 0").select("ids"), vocabulary)
+    shared, weights = _train(encoded.where("learned AND size(ids) > 0").select("ids"), vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared and shared.value.having(weights)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
@@ -101,6 +104,8 @@ def _score_texts(docs: DataFrame, training: str, vocabulary: str) -> DataFrame:
 
     scored = encoded.select("doc_id", "n_tokens", "n_known", "logs", "ids").mapInArrow(score, "doc_id long, n_tokens long, n_known long, logs double, score double")
     scored = materialize(scored, "scores")
+    if shared:
+        shared.destroy()
     rest = encoded.select("doc_id", F.explode("rare").alias("word")).groupBy("doc_id", "word").agg(F.count("*").alias("n"))
     rest = rest.join(counts.where(F.col("times") < least), "word", "left").groupBy("doc_id").agg(
         F.sum(F.when(F.col("times").isNotNull(), F.col("n")).otherwise(0)).alias("more_known"),
@@ -118,8 +123,11 @@ def _flat(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
 
 
-def _train(texts: DataFrame, vocabulary: str) -> AttentionModel | None:
-    """A model with the counts of all texts, fitted on about ``SAMPLE`` of them, picked row by row."""
+def _train(texts: DataFrame, vocabulary: str) -> tuple[Broadcast | None, dict[str, np.ndarray]]:
+    """A model with the counts of all texts, sent to all executors once, and the weights that it learned from all texts.
+
+    First weights are fitted on about ``SAMPLE`` texts, picked row by row.
+    """
     size = token_encoder(vocabulary)[1]
     end = size - 1
 
@@ -146,6 +154,32 @@ def _train(texts: DataFrame, vocabulary: str) -> AttentionModel | None:
 
     share = SAMPLE / max(texts.count(), 1)
     sample = texts.where(F.rand(0) < share).toArrow()
-    if not sample.num_rows:
-        return None
-    return AttentionModel(tally, *_flat(sample["ids"].combine_chunks()), size, end)
+    model = AttentionModel(tally, *_flat(sample["ids"].combine_chunks()), size, end) if sample.num_rows else None
+    if not model:
+        return None, {}
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    return shared, _learn(shared, texts)[0]
+
+
+def _learn(shared: Broadcast, texts: DataFrame) -> tuple[dict[str, np.ndarray], int]:
+    """Weights after every window of all texts was learned from once, and the number of windows.
+
+    Each task starts from the model's weights and learns from its own texts. The result
+    is the mean over tasks, by their windows.
+    """
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, windows = copy(shared.value), 0
+        adam = Adam(model.weights)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                windows += model.learn(*_flat(batch.slice(at, 256).column("ids")), adam)
+        found = np.concatenate([w.ravel() for w in model.weights.values()]).astype(float)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found * windows), pa.array(np.full(len(found), windows))], ["place", "total", "windows"])
+
+    sums = texts.mapInArrow(learn, "place long, total double, windows long").groupBy("place").agg(F.sum("total").alias("total"), F.sum("windows").alias("windows"))
+    sums = sums.orderBy("place").toArrow()
+    means, weights = sums["total"].to_numpy() / sums["windows"].to_numpy(), {}
+    for name, first in shared.value.weights.items():
+        weights[name], means = means[: first.size].reshape(first.shape).astype(np.float32), means[first.size :]
+    return weights, sums["windows"][0].as_py()
