@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tripfold.llm.near import near_duplicates
+from tripfold.session import rows_at_once
 
 
 def expected(rows, n, percent):
@@ -61,3 +62,11 @@ def test_odd_documents_and_empty_table(spark, documents):
     rows = [(r.doc_id, r.text) for r in documents.collect()]
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents).collect()} == expected(rows, 5, 80)
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_few_long_rows_are_read_and_written_at_once(spark):
+    names = ["spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(name) for name in names]
+    with rows_at_once(spark, 7):
+        assert [spark.conf.get(name) for name in names] == ["7", "7"]
+    assert [spark.conf.get(name) for name in names] == before
