@@ -67,3 +67,24 @@ def test_columns_of_documents_may_have_the_names_used_inside(spark):
     taken = mixed_documents(docs)
     assert taken.columns == docs.columns
     assert sorted(map(tuple, taken.collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_whole_texts_are_not_shuffled(spark, documents, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if every table were large
+    try:
+        mixed_documents(documents).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+
+
+def test_rows_that_share_an_id_are_taken_together(spark):
+    rows = [(i % 40, "w " * (i % 7 + 1), "abc"[i % 3]) for i in range(120)] + [(None, "w", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    copies = {}
+    for r in mix_sources(docs).where("doc_id IS NOT NULL").collect():
+        copies[r.doc_id] = max(r.copies, copies.get(r.doc_id, 0))
+    expected = sorted(row for row in rows if row[0] is not None for _ in range(copies[row[0]]))
+    assert sorted(map(tuple, mixed_documents(docs).collect())) == expected

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripfold.session import materialize
+from tripfold.session import broadcast_if_small, materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -47,10 +47,22 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
     size 0; null is a source like the others; rows that share a doc_id are taken
     or left together. Runs agree, as the hash depends on doc_id and ``seed`` only.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    sizes, cuts = _source_cuts(docs, weights, most_epochs, seed)
+    return _with_copies(sizes, cuts).select(
+        "doc_id", "size", F.col("t_source_size").alias("source_size"), F.col("t_target").alias("target"), "copies"
+    )
+
+
+def _places(seed: int) -> list[Column]:
+    """A document's id and source, its place in the order of its source, and the range of places that holds it."""
     key = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    sizes = docs.select("doc_id", "source", size.alias("size"), key.alias("key"), F.shiftright(key, 64 - KEY_BITS).alias("span"))
-    sizes = materialize(sizes, "document-sizes")
+    return [F.col("doc_id"), F.col("source"), key.alias("key"), F.shiftright(key, 64 - KEY_BITS).alias("span")]
+
+
+def _source_cuts(docs: DataFrame, weights: tuple[int, ...], most_epochs: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Every document's size and place, and one row per source that says where its budget ends."""
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
+    sizes = materialize(docs.select(*_places(seed), size.alias("size")), "document-sizes")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     targets = source_targets(sizes, weights, most_epochs).withColumn("epochs", epochs)
     targets = materialize(targets.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")), "source-targets")
@@ -68,22 +80,30 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs
     last = last.withColumn("fits", middle <= F.col("c_rest")).groupBy("source").agg(F.max(F.when(F.col("fits"), F.col("key"))).alias("last_key"))
     cuts = _named(at_end, "c").join(_named(last, "l"), F.col("c_source").eqNullSafe(F.col("l_source")), "left")
     cuts = _named(targets, "t").join(cuts, F.col("t_source").eqNullSafe(F.col("c_source")), "left").drop("c_source", "l_source")
-    cuts = materialize(cuts, "source-cuts")
+    return sizes, materialize(cuts, "source-cuts")
+
 
+def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Adds to rows with places how often the mix has them, and their source's cut."""
     in_rest = F.col("c_span").isNull() | (F.col("span") < F.col("c_span")) | (F.col("span") == F.col("c_span")) & F.coalesce(F.col("key") <= F.col("l_last_key"), F.lit(False))
-    return sizes.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("t_source"))).select(
-        "doc_id", "size", F.col("t_source_size").alias("source_size"), F.col("t_target").alias("target"),
-        (F.col("t_epochs") + F.when(in_rest & (F.col("t_rest") > 0), 1).otherwise(0)).cast("int").alias("copies"),
-    )
+    copies = F.col("t_epochs") + F.when(in_rest & (F.col("t_rest") > 0), 1).otherwise(0)
+    return rows.join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("t_source"))).withColumn("copies", copies.cast("int"))
 
 
 def _named(table: DataFrame, prefix: str) -> DataFrame:
     return table.select(*[F.col(c).alias(f"{prefix}_{c}") for c in table.columns])
 
 
-def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each as often as it takes them."""
-    copies = materialize(mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
-    rows = docs.select(F.struct("*").alias("doc"))  # so that no column of docs can clash
-    taken = rows.join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_epochs: int = MOST_EPOCHS, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, each as often as it takes them.
+
+    A row's place and its source's cut decide, so whole texts are never shuffled. Only
+    rows that share a doc_id but not a source may differ; all get the largest number.
+    """
+    sizes, cuts = _source_cuts(docs, weights, most_epochs, seed)
+    shared = _with_copies(sizes, cuts).groupBy("doc_id").agg(F.min("copies").alias("least"), F.max("copies").alias("most"))
+    shared = materialize(shared.where("least < most").select("doc_id", "most"), "shared-ids")
+    rows = docs.select(F.struct("*").alias("doc"), *_places(seed))  # so that no column of docs can clash
+    taken = _with_copies(rows, cuts).join(broadcast_if_small(shared, 16), "doc_id", "left")
+    taken = taken.withColumn("copies", F.coalesce("most", "copies")).where("doc_id IS NOT NULL AND copies > 0")
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
