stream_daily_counts_with_lateness: parse each batch once

Symptom: The job read and parsed the files of every batch five times: for the running maximum, for the newest time, and again for each table it wrote.
Evidence: On the larger test feed the query read 14,175,231 rows, used 874 CPU seconds a GB and shuffled 64 MB, in 56 s.
Fix: The parsed id, region and time of a batch's lines are kept on disk until the batch is done, and the day counts are kept while both tables are written from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1218 -> 761 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 2.61 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 5509 -> 2118 s, shuffle 3.82 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 46.40 -> 15.65 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 1 GB of input CPU 1304 -> 698 s, shuffle 0.64 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 7.74 -> 2.61 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.storagelevel import StorageLevel
 
 from tripfold.functions.times import epoch_micros, round_to_day
 from tripfold.operators import similarity as sim
@@ -255,9 +256,10 @@ def daily_counts_with_lateness(
     def handle(batch: DataFrame, batch_id: int) -> None:
         carried = store.read_version(spark, mark_root, MARK, below=batch_id).first()
         carried_ts = carried["max_ts"] if carried else None
+        # Read three times below. On disk, as a batch may be larger than the memory.
         timed = _valid(batch).where(F.col("event_ts").isNotNull()).select(
             "trip_line_id", "region", "event_ts"
-        )
+        ).persist(StorageLevel.DISK_ONLY)
         scanned = max_before(timed, "trip_line_id", "event_ts", "prior_ts")
         newest = F.greatest(F.col("prior_ts"), _ts_literal(carried_ts))
         counted = scanned.where(
@@ -269,14 +271,17 @@ def daily_counts_with_lateness(
         batch_max = timed.agg(F.max("event_ts")).first()[0]
         mark = max([t for t in (carried_ts, batch_max) if t is not None], default=None)
         opened = store.read_version(spark, open_root, DAILY, below=batch_id).unionByName(new)
-        opened = opened.groupBy("region", "trip_day").agg(F.sum("trips").cast("long").alias("trips"))
+        opened = opened.groupBy("region", "trip_day").agg(F.sum("trips").cast("long").alias("trips")).persist()
+        days = opened
         if mark is not None:
             # No later line can land on a day before the rounded day of (newest - lateness).
             first_open = round_to_day(_ts_literal(mark) - delta)
             store.write_batch(opened.where(F.col("trip_day") < first_open), closed_root, batch_id)
-            opened = opened.where(F.col("trip_day") >= first_open)
-        store.write_version(opened, open_root, batch_id)
+            days = opened.where(F.col("trip_day") >= first_open)
+        store.write_version(days, open_root, batch_id)
         store.write_version(spark.createDataFrame([(mark,)], MARK), mark_root, batch_id)
+        opened.unpersist()
+        timed.unpersist()
 
     run_available(read_feed_stream(spark, feed_folder, files_per_trigger), handle, _path(out_root, "_checkpoint"))
     return store.read_batches(spark, closed_root, DAILY).unionByName(store.read_version(spark, open_root, DAILY))
