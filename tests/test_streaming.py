@@ -66,3 +66,30 @@ def test_daily_counts_read_each_file_once(spark, scratch, rows_read):
         ("Turin", dt.date(2018, 5, 15), 1),
     ]
     assert rows_read == [7, 4]
+
+
+def test_merge_reads_only_the_newest_groups_of_a_day(spark, scratch):
+    # Made-up trips.
+    far = "POINT (9.19 45.46)"
+    arrivals = [
+        [
+            _line(11, "Prague", "2018-05-10 08:00:00"),
+            _line(12, None, "2018-05-10 09:00:00", origin=far, source=None),
+            _line(13, "Prague", "2018-05-12 08:00:00"),
+            _line(14, "Prague", None),
+        ],
+        [_line(21, "Turin", "2018-05-10 10:00:00"), _line(22, "Turin", "2018-05-10 10:00:00", origin="POINT (1)")],
+        [_line(5, "Turin", "2018-05-10 07:00:00"), _line(31, "Turin", None)],  # older than the day's other lines
+    ]
+    for i, lines in enumerate(arrivals):
+        _arrive(spark, f"{scratch}/in", f"arrival-{i}", lines)
+        groups = jobs.similar_trip_merge(spark, f"{scratch}/in/*", f"{scratch}/out")
+    assert sorted(map(tuple, groups.collect())) == [
+        (5, "Turin", "app", dt.date(2018, 5, 10), 3),
+        (12, None, None, dt.date(2018, 5, 10), 1),
+        (13, "Prague", "app", dt.date(2018, 5, 12), 1),
+        (14, "Prague", "app", None, 1),
+        (31, "Turin", "app", None, 1),
+    ]
+    folders = {file.split("/out/groups/")[1].rpartition("/")[0] for file in groups.inputFiles() if "/out/groups/" in file}
+    assert folders == {"trip_day=2018-05-10/batch=2", "trip_day=2018-05-12/batch=0"}
